@@ -1,0 +1,204 @@
+"""Named jobs over a folder of booking tables: ``job(spark, tables_dir) -> DataFrame``.
+
+`tables_dir` holds ``reservations.parquet``, ``reservation_lines.parquet`` and
+``reservation_changes.parquet``. Jobs that write files put them in a new
+folder under the session's shared checkpoint folder (``spark.checkpoint.dir``)
+unless an output folder is given.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.operators import cleaning, duplicates, profiling, reports
+from staylens.sources.tables import read_table
+
+RESERVATIONS = "reservations"
+LINES = "reservation_lines"
+CHANGES = "reservation_changes"
+
+
+def _bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RESERVATIONS)
+
+
+def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.prepare_bookings(_bookings(spark, tables_dir))
+
+
+# Preparation steps, each over the raw bookings.
+
+
+def cast_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index with children, agent and company truncated to INT."""
+    df = _bookings(spark, tables_dir).select("index", "children", "agent", "company")
+    return cleaning.cast_integers(df)
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index with reservation_status_date parsed from dd-MM-yy into a DATE."""
+    df = _bookings(spark, tables_dir).select("index", "reservation_status_date")
+    return cleaning.parse_dates(df)
+
+
+def format_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index with reservation_status_date rewritten as dd/MM/yyyy text."""
+    df = _bookings(spark, tables_dir).select("index", "reservation_status_date")
+    return cleaning.format_dates(df)
+
+
+def fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index, country and children with NULLs replaced by 'No Ubicado' and 0.0."""
+    df = _bookings(spark, tables_dir).select("index", "country", "children")
+    return cleaning.fill_nulls(df)
+
+
+def total_guests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index and total_huespedes = adults + children (cast and filled) + babies."""
+    df = _bookings(spark, tables_dir).select("index", "adults", "children", "babies")
+    df = df.transform(lambda d: cleaning.cast_integers(d, ["children"])).transform(
+        lambda d: cleaning.fill_nulls(d, {"children": 0})
+    )
+    return cleaning.total_guests(df).select("index", "total_huespedes")
+
+
+def month_name_es(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index, arrival_date_month and its Spanish name ('0' if unrecognised)."""
+    from staylens.functions.months import month_name_es as es
+
+    df = _bookings(spark, tables_dir).select("index", "arrival_date_month")
+    return df.withColumn("arrival_date_month_esp", es("arrival_date_month"))
+
+
+def month_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """index, arrival_date_month and its calendar number (0 if unrecognised)."""
+    from staylens.functions.months import month_number as num
+
+    df = _bookings(spark, tables_dir).select("index", "arrival_date_month")
+    return df.withColumn("arrival_date_month_num", num("arrival_date_month"))
+
+
+def prepare_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every booking cleaned and enriched (see cleaning.prepare_bookings)."""
+    return _prepared(spark, tables_dir)
+
+
+def filter_valid_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bookings that count as stays: not cancelled, rate >= 0 (NaN stays)."""
+    return reports.filter_valid_stays(_bookings(spark, tables_dir))
+
+
+def residual_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL shares after casts, date rewrite and imputation, exposing failed conversions."""
+    return profiling.null_ratios(cleaning.clean_bookings(_bookings(spark, tables_dir)))
+
+
+# Reports.
+
+
+def cancellations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cancellation report, months in text order as published."""
+    return reports.cancellations_by_month(_prepared(spark, tables_dir))
+
+
+def cancellations_by_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cancellation report, months in calendar order."""
+    return reports.cancellations_by_month(_prepared(spark, tables_dir), month_order="calendar")
+
+
+def wait_and_guests_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Waiting days and guests per reserved room type."""
+    return reports.wait_and_guests_by_room(_prepared(spark, tables_dir))
+
+
+def daily_rate_by_room_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily rate of valid stays per room type and year."""
+    return reports.daily_rate_by_room_year(_prepared(spark, tables_dir))
+
+
+def report_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first two rows of each report."""
+    return reports.report_top_k(_prepared(spark, tables_dir), k=2)
+
+
+# Profiles of the raw bookings.
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of the raw bookings."""
+    return profiling.table_shape(_bookings(spark, tables_dir))
+
+
+def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, stddev, min and max per column of the raw bookings."""
+    return profiling.summary_stats(_bookings(spark, tables_dir))
+
+
+def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, type and nullability of each raw column."""
+    return profiling.schema_report(_bookings(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per raw column."""
+    return profiling.null_counts(_bookings(spark, tables_dir))
+
+
+def null_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL share of each raw column that has a NULL."""
+    return profiling.null_ratios(_bookings(spark, tables_dir))
+
+
+def numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw bookings projected onto their INT and DOUBLE columns."""
+    return profiling.numeric_columns(_bookings(spark, tables_dir))
+
+
+def numeric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long list of usable INT and DOUBLE values of the raw bookings."""
+    return profiling.numeric_values(_bookings(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The `n` raw bookings with the smallest keys (a top-k, NULL keys last)."""
+    from pyspark.sql import functions as F
+
+    return _bookings(spark, tables_dir).orderBy(F.col("index").asc_nulls_last()).limit(n)
+
+
+# Duplicates.
+
+
+def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct whole rows of the raw bookings."""
+    return duplicates.distinct_rows(_bookings(spark, tables_dir))
+
+
+def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct booking keys, NULL as one."""
+    return duplicates.distinct_keys(_bookings(spark, tables_dir))
+
+
+def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows beside distinct keys and distinct rows."""
+    return duplicates.duplicate_audit(_bookings(spark, tables_dir))
+
+
+def duplicate_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on more than one row, with their row and distinct-row counts."""
+    return duplicates.duplicate_key_groups(_bookings(spark, tables_dir))
+
+
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each distinct booking row."""
+    return duplicates.dedupe_exact_rows(_bookings(spark, tables_dir))
+
+
+def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of the distinct booking keys."""
+    return duplicates.distinct_keys_approx(_bookings(spark, tables_dir))
+
+
+def distinct_rows_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of the distinct whole rows."""
+    return duplicates.distinct_rows_approx(_bookings(spark, tables_dir))
