@@ -202,3 +202,46 @@ def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_rows_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimate of the distinct whole rows."""
     return duplicates.distinct_rows_approx(_bookings(spark, tables_dir))
+
+
+# Box plots.
+
+
+def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts per numeric raw column."""
+    from staylens.operators import boxplot
+
+    return boxplot.box_stats(_bookings(spark, tables_dir))
+
+
+def box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics with sketch quartiles, for tables too large for exact ones."""
+    from staylens.operators import boxplot
+
+    return boxplot.box_stats_approx(_bookings(spark, tables_dir))
+
+
+def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw values beyond their column's box-plot fences, with the booking key."""
+    from staylens.operators import boxplot
+
+    return boxplot.outlier_values(_bookings(spark, tables_dir))
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what job `name` returns, over views named after the tables.
+
+    Tests run it against the same Parquet tables and compare with the job.
+    """
+    from importlib import resources
+
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    from importlib import resources
+
+    return sorted(
+        p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
+    )
