@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, duplicates, profiling, reports
-from staylens.sources.tables import read_table
+from staylens.sources.tables import read_table, work_dir
 
 RESERVATIONS = "reservations"
 LINES = "reservation_lines"
@@ -245,3 +245,67 @@ def reference_sql_names() -> list[str]:
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )
+
+
+# The change feed.
+
+
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, CHANGES)
+
+
+def dedupe_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change event once, however often it was delivered."""
+    from staylens.operators import changes
+
+    return changes.dedupe_change_events(_changes(spark, tables_dir))
+
+
+def compact_reservation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current-state row per booking key with valid changes."""
+    from staylens.operators import changes
+
+    return changes.compact_changes(_changes(spark, tables_dir))
+
+
+def orphan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change events naming a booking that the bookings table lacks."""
+    from staylens.operators import changes
+
+    return changes.orphan_changes(_bookings(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def change_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redeliveries, unknown operations, orphans, late and tied events of the feed."""
+    from staylens.operators import changes
+
+    return changes.change_feed_audit(_bookings(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def apply_reservation_changes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the bookings and write the merged bookings table.
+
+    Writes `<output>/bookings` (the merged table, Parquet) and
+    `<output>/orphan_changes` (changes for unknown bookings), then returns the
+    merged table as written.
+    """
+    from staylens.plans.current import merge_changes
+
+    out = output_dir or work_dir(spark, "apply_reservation_changes")
+    return merge_changes(spark, _bookings(spark, tables_dir), _changes(spark, tables_dir), out)
+
+
+def cancellations_by_month_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cancellation report over the bookings after the change feed."""
+    from staylens.operators import changes
+
+    merged = changes.apply_changes(_bookings(spark, tables_dir), _changes(spark, tables_dir))
+    return reports.cancellations_by_month(cleaning.prepare_bookings(merged))
+
+
+def daily_rate_by_room_year_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily-rate report over the bookings after the change feed."""
+    from staylens.operators import changes
+
+    merged = changes.apply_changes(_bookings(spark, tables_dir), _changes(spark, tables_dir))
+    return reports.daily_rate_by_room_year(cleaning.prepare_bookings(merged))
