@@ -309,3 +309,86 @@ def daily_rate_by_room_year_current(spark: SparkSession, tables_dir: str) -> Dat
 
     merged = changes.apply_changes(_bookings(spark, tables_dir), _changes(spark, tables_dir))
     return reports.daily_rate_by_room_year(cleaning.prepare_bookings(merged))
+
+
+# Extract files.
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, LINES)
+
+
+def load_reservation_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate every extract line; write valid rows and the quarantine; return the valid rows."""
+    from staylens.plans.extracts import load_extract_lines
+
+    out = output_dir or work_dir(spark, "load_reservation_csv")
+    bookings, _ = load_extract_lines(spark, _lines(spark, tables_dir), out)
+    return bookings
+
+
+def csv_quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract lines that fail validation, with the reason; written to a quarantine folder."""
+    from staylens.operators import extracts
+
+    out = output_dir or work_dir(spark, "csv_quarantine_bad_lines")
+    path = f"{out.rstrip('/')}/quarantine"
+    extracts.rejected_lines(extracts.classify_lines(_lines(spark, tables_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def extract_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file header check and counts of skipped, valid and rejected lines."""
+    from staylens.operators import extracts
+
+    return extracts.file_audit(_lines(spark, tables_dir))
+
+
+# Publishing.
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the daily-rate report twice to one new folder and read it back.
+
+    The second write replaces the first; the year, headed 'año' in the file,
+    comes back as anio.
+    """
+    from pyspark.sql import functions as F
+
+    from staylens.sources.csv import read_report_csv, write_csv
+
+    out = output_dir or work_dir(spark, "write_report_csv")
+    path = f"{out.rstrip('/')}/tabla_bkg_tarifa_diaria.csv"
+    report = reports.daily_rate_by_room_year(_prepared(spark, tables_dir))
+    write_csv(report, path)
+    write_csv(report, path)
+    schema = "tipo_habitacion string, anio int, promedio_tarifa_diaria double"
+    back = read_report_csv(spark, path, schema)
+    return back.select("tipo_habitacion", F.col("anio").cast("int"), "promedio_tarifa_diaria")
+
+
+def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and write the three reports as CSV folders; return them in long form."""
+    from staylens.plans.publish import publish_reports as publish
+
+    out = output_dir or work_dir(spark, "publish_reports")
+    return publish(spark, _prepared(spark, tables_dir), out)
+
+
+def publish_reports_current(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the change feed into the bookings, then build and write the three reports."""
+    from staylens.plans.current import merge_changes
+    from staylens.plans.publish import publish_reports as publish
+
+    out = (output_dir or work_dir(spark, "publish_reports_current")).rstrip("/")
+    merged = merge_changes(spark, _bookings(spark, tables_dir), _changes(spark, tables_dir), out)
+    return publish(spark, cleaning.prepare_bookings(merged), f"{out}/reports")
+
+
+def profile_raw_reservations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the raw bookings; write every profile table; return the main ones in long form."""
+    from staylens.plans.profile import profile_long, profile_table, write_profile
+
+    out = output_dir or work_dir(spark, "profile_raw_reservations")
+    written = write_profile(profile_table(_bookings(spark, tables_dir)), out)
+    return profile_long(written)
