@@ -164,3 +164,33 @@ def change_feed_audit(bookings: DataFrame, changes: DataFrame) -> DataFrame:
         "n_late",
         "n_tied",
     )
+
+
+def _latest(c: str) -> Column:
+    return F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("changed_at"), F.col("change_id"), F.col(c).alias("v"))))
+
+
+def compact_partials(changes: DataFrame) -> DataFrame:
+    """Mergeable compaction: per key, `deleted` and, per column, the latest non-NULL (changed_at, change_id, v).
+
+    Partials of different slices of the feed merge with `merge_compact_partials`
+    into the partial of the whole feed, in any order and with any repeats.
+    """
+    v = valid_changes(changes)
+    return v.groupBy(KEY).agg(
+        F.bool_or(normalised_op() == DELETE).alias("deleted"),
+        *[_latest(c).alias(f"_latest_{c}") for c in CHANGE_VALUE_COLUMNS],
+    )
+
+
+def merge_compact_partials(partials: DataFrame) -> DataFrame:
+    """Merge partial compactions (one row per key and slice) into one row per key."""
+    return partials.groupBy(KEY).agg(
+        F.bool_or("deleted").alias("deleted"),
+        *[F.max(f"_latest_{c}").alias(f"_latest_{c}") for c in CHANGE_VALUE_COLUMNS],
+    )
+
+
+def finish_compact(partials: DataFrame) -> DataFrame:
+    """(key, deleted, value columns) from partials, ready for `apply_changes`."""
+    return partials.select(KEY, "deleted", *[F.col(f"_latest_{c}.v").alias(c) for c in CHANGE_VALUE_COLUMNS])
