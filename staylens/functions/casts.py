@@ -10,10 +10,22 @@ _INT_LOW = -2147483649.0  # exclusive bounds of the values that truncate into IN
 _INT_HIGH = 2147483648.0
 
 
+# Text that Spark's cast could read as a double: decimals with optional
+# exponent and type suffix, the special names, and hexadecimal floats.
+_NUMERIC_TEXT = (
+    r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?|nan|inf|infinity"
+    r"|0x[0-9a-f]*\.?[0-9a-f]*p[+-]?\d+[df]?)\s*$"
+)
+
+
 def to_double(c: Column, dtype: T.DataType) -> Column:
-    """The value as DOUBLE; text that is not a number gives NULL."""
+    """The value as DOUBLE; text that is not a number gives NULL.
+
+    Text is screened by its shape before the cast: a failed cast costs an
+    exception per value, which dominates a scan of mostly non-numeric text.
+    """
     if isinstance(dtype, T.StringType):
-        return c.try_cast("double")
+        return F.when(c.rlike(_NUMERIC_TEXT), c.try_cast("double"))
     return c.cast("double")
 
 

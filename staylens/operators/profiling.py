@@ -16,6 +16,11 @@ from pyspark.sql import types as T
 from staylens.functions.casts import to_double
 from staylens.functions.numbers import value_text
 
+# Columns per summary aggregation: each column keeps eight buffer fields and
+# five results; Spark drops generated code for plans with more than 100
+# fields or methods with too many parameters.
+_COLUMNS_PER_AGG = 6
+
 # Types whose distributions the profile plots: exactly INT and DOUBLE.
 PLOTTED_TYPES = ("int", "double")
 
@@ -36,17 +41,7 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample stddev, min and max of each numeric or text column.
-
-    n counts non-NULL values (NaN counts). mean and stddev are over the values
-    read as double, text that is not a number left out. min and max use the
-    column's own type and are rendered as text. One aggregation for all columns.
-    """
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    fields = [
-        f for f in fields if isinstance(f.dataType, (T.NumericType, T.StringType, T.BooleanType))
-    ]
+def _summary_part(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f.name)
@@ -58,11 +53,13 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
         ]
-    if not fields:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, n bigint, mean double, stddev double, min string, max string"
-        )
     wide = df.agg(*aggs)
+
+    def is_double(f: T.StructField) -> bool:
+        return isinstance(f.dataType, (T.DoubleType, T.FloatType))
+
+    null_d = F.lit(None).cast("double")
+    null_s = F.lit(None).cast("string")
     rows = F.array(
         *[
             F.struct(
@@ -70,13 +67,59 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
                 F.col(f"n{i}").alias("n"),
                 F.col(f"mean{i}").alias("mean"),
                 F.col(f"sd{i}").alias("stddev"),
-                value_text(F.col(f"min{i}"), f.dataType).alias("min"),
-                value_text(F.col(f"max{i}"), f.dataType).alias("max"),
+                F.lit(is_double(f)).alias("_dbl"),
+                (F.col(f"min{i}").cast("double") if is_double(f) else null_d).alias("_min_d"),
+                (F.col(f"max{i}").cast("double") if is_double(f) else null_d).alias("_max_d"),
+                (null_s if is_double(f) else F.col(f"min{i}").cast("string")).alias("_min_s"),
+                (null_s if is_double(f) else F.col(f"max{i}").cast("string")).alias("_max_s"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return wide.select(F.inline(rows))
+    # Doubles are rendered after the rows are unpacked, so the rendering is
+    # one expression per row rather than one per column.
+    return wide.select(F.inline(rows)).select(
+        "column_name",
+        "n",
+        "mean",
+        "stddev",
+        F.when(F.col("_dbl"), value_text(F.col("_min_d"), T.DoubleType())).otherwise(F.col("_min_s")).alias("min"),
+        F.when(F.col("_dbl"), value_text(F.col("_max_d"), T.DoubleType())).otherwise(F.col("_max_s")).alias("max"),
+    )
+
+
+def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric or text column.
+
+    n counts non-NULL values (NaN counts). mean and stddev are over the values
+    read as double, text that is not a number left out. min and max use the
+    column's own type and are rendered as text.
+
+    Numeric columns are summarised by hash aggregations (fixed-width
+    buffers), a few columns at a time so that each aggregation keeps under
+    Spark's limit on fields for generated code; text columns, whose min and
+    max need variable-width buffers, by their own aggregations. Each
+    aggregation reads only its own columns, so every column is still scanned
+    once.
+    """
+    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
+    numeric = [f for f in fields if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+    text = [f for f in fields if isinstance(f.dataType, T.StringType)]
+    chunks = [numeric[i : i + _COLUMNS_PER_AGG] for i in range(0, len(numeric), _COLUMNS_PER_AGG)]
+    chunks += [text[i : i + _COLUMNS_PER_AGG] for i in range(0, len(text), _COLUMNS_PER_AGG)]
+    parts = [_summary_part(df, group) for group in chunks]
+    if not parts:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, n bigint, mean double, stddev double, min string, max string"
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    order = {f.name: i for i, f in enumerate(fields)}
+    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    return out.orderBy(position[F.col("column_name")]).select(
+        "column_name", "n", "mean", "stddev", "min", "max"
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:
