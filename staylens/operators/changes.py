@@ -58,33 +58,29 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return v.groupBy(KEY).agg(*aggs).select(*COMPACT_COLUMNS)
 
 
-def apply_changes(bookings: DataFrame, changes: DataFrame, compacted: DataFrame | None = None) -> DataFrame:
-    """Merge the change feed into the bookings, keeping the bookings' columns and order.
+def apply_changes(bookings: DataFrame, changes: DataFrame | None, compacted: DataFrame | None = None) -> DataFrame:
+    """Merge the change feed into the bookings, keeping the bookings' columns.
 
     Bookings whose key has a valid delete are removed; other bookings take, per
     column, the latest non-NULL changed value. Bookings with a NULL key are
     untouched and changes for unknown keys are ignored. Repeated booking rows
-    stay repeated.
-
-    The join key is (key, salt): the salt is 0 on both sides for real keys, and
-    for NULL keys (which never match) it is the input split, so NULL-key rows
-    spread over the shuffle instead of landing in one task. AQE splits skewed
-    key partitions and turns the join into a broadcast when the compacted side
-    turns out small at run time.
+    stay repeated. `compacted` may be given instead of `changes`.
+
+    Bookings with a NULL key never match, so they bypass the join: in a
+    shuffle join they would all hash to one partition. Their branch filters
+    on ``index IS NULL``, which Parquet answers from row-group statistics.
+    The keyed join is left to the planner: a broadcast only when the compacted
+    side is known to be small, otherwise a shuffle join whose skewed
+    partitions AQE splits.
     """
     compact = compact_changes(changes) if compacted is None else compacted
     right = compact.select(
         F.col(KEY).alias("_k"),
-        F.lit(0).alias("_salt_r"),
         F.col("deleted").alias("_deleted"),
         *[F.col(c).alias(f"_new_{c}") for c in CHANGE_VALUE_COLUMNS],
     )
-    left = bookings.withColumn(
-        "_salt", F.when(F.col(KEY).isNull(), F.spark_partition_id()).otherwise(F.lit(0))
-    )
-    joined = left.join(
-        right, (left[KEY] == right["_k"]) & (left["_salt"] == right["_salt_r"]), "left"
-    )
+    keyed = bookings.where(F.col(KEY).isNotNull())
+    joined = keyed.join(right, keyed[KEY] == right["_k"], "left")
     kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     out = []
     for f in bookings.schema.fields:
@@ -92,7 +88,7 @@ def apply_changes(bookings: DataFrame, changes: DataFrame, compacted: DataFrame
             out.append(F.coalesce(F.col(f"_new_{f.name}").cast(f.dataType), F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
-    return kept.select(*out)
+    return kept.select(*out).unionByName(bookings.where(F.col(KEY).isNull()))
 
 
 def orphan_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
