@@ -88,6 +88,43 @@ def _summary_part(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
     )
 
 
+def _numeric_summary(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Summary of numeric columns from their long form: one small grouped aggregation.
+
+    Each row is unpacked into (column, value as double, value as bigint for
+    integral columns) and aggregated by column; integral minima and maxima
+    come from the bigint copy so they stay exact.
+    """
+
+    def unpack(f: T.StructField):
+        integral = isinstance(f.dataType, T.IntegralType)
+        return F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(not integral).alias("_dbl"),
+            F.col(f.name).cast("double").alias("_d"),
+            (F.col(f.name).cast("bigint") if integral else F.lit(None).cast("bigint")).alias("_l"),
+        )
+
+    long = df.select(F.inline(F.array(*[unpack(f) for f in fields])))
+    agg = long.groupBy("column_name", "_dbl").agg(
+        F.count("_d").alias("n"),
+        F.avg("_d").alias("mean"),
+        F.stddev_samp("_d").alias("stddev"),
+        F.min("_d").alias("_min_d"),
+        F.max("_d").alias("_max_d"),
+        F.min("_l").alias("_min_l"),
+        F.max("_l").alias("_max_l"),
+    )
+    return agg.select(
+        "column_name",
+        "n",
+        "mean",
+        "stddev",
+        F.when(F.col("_dbl"), value_text(F.col("_min_d"), T.DoubleType())).otherwise(F.col("_min_l").cast("string")).alias("min"),
+        F.when(F.col("_dbl"), value_text(F.col("_max_d"), T.DoubleType())).otherwise(F.col("_max_l").cast("string")).alias("max"),
+    )
+
+
 def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample stddev, min and max of each numeric or text column.
 
@@ -95,19 +132,18 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     read as double, text that is not a number left out. min and max use the
     column's own type and are rendered as text.
 
-    Numeric columns are summarised by hash aggregations (fixed-width
-    buffers), a few columns at a time so that each aggregation keeps under
-    Spark's limit on fields for generated code; text columns, whose min and
-    max need variable-width buffers, by their own aggregations. Each
-    aggregation reads only its own columns, so every column is still scanned
-    once.
+    Numeric columns are unpacked into a long form and summarised by one small
+    grouped hash aggregation (generated code, compiled once, whatever the
+    number of columns). Text columns, whose min and max need variable-width
+    buffers, are summarised a few columns per aggregation so that each stays
+    within Spark's limits for generated code. Each aggregation reads only its
+    own columns, so every column is still scanned once.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    numeric = [f for f in fields if isinstance(f.dataType, (T.NumericType, T.BooleanType))]
-    text = [f for f in fields if isinstance(f.dataType, T.StringType)]
-    chunks = [numeric[i : i + _COLUMNS_PER_AGG] for i in range(0, len(numeric), _COLUMNS_PER_AGG)]
-    chunks += [text[i : i + _COLUMNS_PER_AGG] for i in range(0, len(text), _COLUMNS_PER_AGG)]
-    parts = [_summary_part(df, group) for group in chunks]
+    numeric = [f for f in fields if isinstance(f.dataType, T.NumericType)]
+    text = [f for f in fields if isinstance(f.dataType, (T.StringType, T.BooleanType))]
+    parts = [_numeric_summary(df, numeric)] if numeric else []
+    parts += [_summary_part(df, text[i : i + _COLUMNS_PER_AGG]) for i in range(0, len(text), _COLUMNS_PER_AGG)]
     if not parts:
         return df.sparkSession.createDataFrame(
             [], "column_name string, n bigint, mean double, stddev double, min string, max string"
