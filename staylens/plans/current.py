@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import changes
+from staylens.plans.concurrent import run_all
 
 
 def merge_changes(spark: SparkSession, bookings: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def merge_changes(spark: SparkSession, bookings: DataFrame, feed: DataFrame, out
     """
     base = output_dir.rstrip("/")
     merged = changes.apply_changes(bookings, feed)
-    merged.write.mode("overwrite").parquet(f"{base}/bookings")
-    changes.orphan_changes(bookings, feed).write.mode("overwrite").parquet(f"{base}/orphan_changes")
+    orphans = changes.orphan_changes(bookings, feed)
+    run_all(
+        [
+            lambda: merged.write.mode("overwrite").parquet(f"{base}/bookings"),
+            lambda: orphans.write.mode("overwrite").parquet(f"{base}/orphan_changes"),
+        ]
+    )
     return spark.read.parquet(f"{base}/bookings")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning
+from staylens.plans.concurrent import run_all
 from staylens.plans.extracts import load_extract_lines
 from staylens.plans.profile import profile_table, write_profile
 from staylens.plans.publish import publish_reports
@@ -24,5 +25,12 @@ def run(spark: SparkSession, extracts: str | list[str], output_dir: str, root: s
     lines = read_extract_files(spark, extracts, root=root)
     bookings, _quarantine = load_extract_lines(spark, lines, f"{base}/load")
     raw = bookings.drop("file_name", "line_number")
-    write_profile(profile_table(raw), f"{base}/profile")
-    return publish_reports(spark, cleaning.prepare_bookings(raw), f"{base}/reports")
+    # The profile and the reports both read the loaded rows and nothing else:
+    # they run side by side.
+    _profile, long_reports = run_all(
+        [
+            lambda: write_profile(profile_table(raw), f"{base}/profile"),
+            lambda: publish_reports(spark, cleaning.prepare_bookings(raw), f"{base}/reports"),
+        ]
+    )
+    return long_reports

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators import boxplot, duplicates, profiling
+from staylens.plans.concurrent import run_all
 
 PROFILE_COLUMNS = ["section", "column_name", "metric", "value"]
 _BOX_METRICS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
@@ -56,13 +57,14 @@ def profile_long(profile: dict[str, DataFrame]) -> DataFrame:
 def write_profile(profile: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write each profile table as Parquet under `output_dir`, replacing earlier output.
 
-    Returns the tables read back, so that what is built from them next does
-    not compute the profiles again.
+    The writes run concurrently. Returns the tables read back, so that what
+    is built from them next does not compute the profiles again.
     """
     base = output_dir.rstrip("/")
     spark = next(iter(profile.values())).sparkSession
-    out = {}
-    for name, df in profile.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-        out[name] = spark.read.parquet(f"{base}/{name}")
-    return out
+
+    def writer(name: str, df: DataFrame):
+        return lambda: df.write.mode("overwrite").parquet(f"{base}/{name}")
+
+    run_all([writer(name, df) for name, df in profile.items()])
+    return {name: spark.read.parquet(f"{base}/{name}") for name in profile}
