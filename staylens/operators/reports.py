@@ -127,19 +127,29 @@ def _top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
 
 
 def report_top_k(prepared: DataFrame, k: int = 2) -> DataFrame:
-    """The first `k` rows of each report in its own order, as (report, position, keys)."""
+    """The first `k` rows of each report in its own order, as (report, position, keys).
+
+    All three reports come from one aggregation over grouping sets (one scan
+    of the bookings), checkpointed (a few hundred rows); each report is then
+    cut to its top k from that.
+    """
+    from staylens.plans.publish import report_rows
+    from staylens.sources.tables import checkpoint_dir
+
+    checkpoint_dir(prepared.sparkSession)
+    rows = report_rows(prepared).checkpoint(eager=True)
     canc = _top(
-        _cancellations_grouped(prepared),
+        rows.where(F.col("report") == CANCELLATIONS),
         [F.col("anio").asc_nulls_first(), F.col("mes_num").cast("string").desc()],
         k,
     )
     wait = _top(
-        wait_and_guests_by_room(prepared),
+        rows.where(F.col("report") == WAITING),
         [F.col("promedio_dias_espera").desc_nulls_last(), F.col("tipo_habitacion").asc_nulls_first()],
         k,
     )
     rate = _top(
-        daily_rate_by_room_year(prepared),
+        rows.where(F.col("report") == DAILY_RATE),
         [
             F.col("anio").asc_nulls_first(),
             F.col("promedio_tarifa_diaria").desc_nulls_last(),
