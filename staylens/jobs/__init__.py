@@ -97,7 +97,7 @@ def residual_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancellations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly cancellation report, months in text order as published."""
+    """Monthly cancellation report, months ordered by their number compared as text."""
     return reports.cancellations_by_month(_prepared(spark, tables_dir))
 
 
@@ -228,7 +228,7 @@ def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boxplot.outlier_values(_bookings(spark, tables_dir))
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """DuckDB SQL stating what job `name` returns, over views named after the tables.
 
     Tests run it against the same Parquet tables and compare with the job.
@@ -238,8 +238,8 @@ def reference_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def duckdb_sql_names() -> list[str]:
+    """Names of the jobs whose result DuckDB SQL states."""
     from importlib import resources
 
     return sorted(

@@ -60,7 +60,7 @@ def cancellations_by_month(prepared: DataFrame, month_order: str = "text") -> Da
 
     Rows are ordered by year ascending (NULL first) and then by month number
     descending. ``month_order="text"`` compares the month number as text
-    (9, 8, ..., 2, 12, 11, 10, 1, 0), the order of the published report;
+    (9, 8, ..., 2, 12, 11, 10, 1, 0), the long-standing order of this report;
     ``"calendar"`` compares it as a number (12 down to 1, then 0).
     """
     if month_order not in ("text", "calendar"):
