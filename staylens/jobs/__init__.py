@@ -161,9 +161,7 @@ def numeric_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The `n` raw bookings with the smallest keys (a top-k, NULL keys last)."""
-    from pyspark.sql import functions as F
-
-    return _bookings(spark, tables_dir).orderBy(F.col("index").asc_nulls_last()).limit(n)
+    return profiling.preview_rows(_bookings(spark, tables_dir), n)
 
 
 # Duplicates.

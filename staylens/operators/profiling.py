@@ -228,3 +228,8 @@ def numeric_values(
     wide = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in names])
     long = wide.unpivot(list(keep), names, "column_name", "value")
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def preview_rows(df: DataFrame, n: int = 5, key: str = "index") -> DataFrame:
+    """The `n` rows with the smallest keys, ascending, NULL keys only if needed (a top-k)."""
+    return df.orderBy(F.col(key).asc_nulls_last()).limit(n)

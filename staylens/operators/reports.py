@@ -43,6 +43,33 @@ def group_mean(c: str, places: int = 2) -> Column:
     return round_half_up(F.avg(F.col(c)), places)
 
 
+def group_min_max(c: str, suffix: str) -> list[Column]:
+    """Smallest and largest non-NULL value of `c`, named minimo_<suffix> and maximo_<suffix>."""
+    return [F.min(F.col(c)).alias(f"minimo_{suffix}"), F.max(F.col(c)).alias(f"maximo_{suffix}")]
+
+
+def year_month_order(month_order: str = "text") -> list[Column]:
+    """Year ascending (NULL first), then month number descending, compared as text or as a number."""
+    if month_order not in ("text", "calendar"):
+        raise ValueError("month_order must be 'text' or 'calendar'")
+    month_key = F.col("mes_num").cast("string") if month_order == "text" else F.col("mes_num")
+    return [F.col("anio").asc_nulls_first(), month_key.desc()]
+
+
+def wait_order() -> list[Column]:
+    """Mean wait descending (NULL last), ties by room type ascending."""
+    return [F.col("promedio_dias_espera").desc_nulls_last(), F.col("tipo_habitacion").asc_nulls_first()]
+
+
+def year_rate_order() -> list[Column]:
+    """Year ascending (NULL first), mean rate descending (NaN first), ties by room type."""
+    return [
+        F.col("anio").asc_nulls_first(),
+        F.col("promedio_tarifa_diaria").desc_nulls_last(),
+        F.col("tipo_habitacion").asc_nulls_first(),
+    ]
+
+
 def _cancellations_grouped(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy(
         F.col("arrival_date_year").alias("anio"),
@@ -63,11 +90,8 @@ def cancellations_by_month(prepared: DataFrame, month_order: str = "text") -> Da
     (9, 8, ..., 2, 12, 11, 10, 1, 0), the long-standing order of this report;
     ``"calendar"`` compares it as a number (12 down to 1, then 0).
     """
-    if month_order not in ("text", "calendar"):
-        raise ValueError("month_order must be 'text' or 'calendar'")
-    grouped = _cancellations_grouped(prepared)
-    month_key = F.col("mes_num").cast("string") if month_order == "text" else F.col("mes_num")
-    return grouped.orderBy(F.col("anio").asc_nulls_first(), month_key.desc()).drop("mes_num")
+    order = year_month_order(month_order)
+    return _cancellations_grouped(prepared).orderBy(*order).drop("mes_num")
 
 
 def wait_and_guests_by_room(prepared: DataFrame) -> DataFrame:
@@ -81,10 +105,9 @@ def wait_and_guests_by_room(prepared: DataFrame) -> DataFrame:
         .agg(
             group_mean("days_in_waiting_list").alias("promedio_dias_espera"),
             group_mean("total_huespedes").alias("total_huespedes"),
-            F.min("total_huespedes").alias("minimo_huespedes"),
-            F.max("total_huespedes").alias("maximo_huespedes"),
+            *group_min_max("total_huespedes", "huespedes"),
         )
-        .orderBy(F.col("promedio_dias_espera").desc_nulls_last(), F.col("tipo_habitacion").asc_nulls_first())
+        .orderBy(*wait_order())
     )
 
 
@@ -110,11 +133,7 @@ def daily_rate_by_room_year(prepared: DataFrame) -> DataFrame:
             F.col("arrival_date_year").alias("anio"),
         )
         .agg(group_mean("adr").alias("promedio_tarifa_diaria"))
-        .orderBy(
-            F.col("anio").asc_nulls_first(),
-            F.col("promedio_tarifa_diaria").desc_nulls_last(),
-            F.col("tipo_habitacion").asc_nulls_first(),
-        )
+        .orderBy(*year_rate_order())
     )
 
 
@@ -138,25 +157,9 @@ def report_top_k(prepared: DataFrame, k: int = 2) -> DataFrame:
 
     checkpoint_dir(prepared.sparkSession)
     rows = report_rows(prepared).checkpoint(eager=True)
-    canc = _top(
-        rows.where(F.col("report") == CANCELLATIONS),
-        [F.col("anio").asc_nulls_first(), F.col("mes_num").cast("string").desc()],
-        k,
-    )
-    wait = _top(
-        rows.where(F.col("report") == WAITING),
-        [F.col("promedio_dias_espera").desc_nulls_last(), F.col("tipo_habitacion").asc_nulls_first()],
-        k,
-    )
-    rate = _top(
-        rows.where(F.col("report") == DAILY_RATE),
-        [
-            F.col("anio").asc_nulls_first(),
-            F.col("promedio_tarifa_diaria").desc_nulls_last(),
-            F.col("tipo_habitacion").asc_nulls_first(),
-        ],
-        k,
-    )
+    canc = _top(rows.where(F.col("report") == CANCELLATIONS), year_month_order(), k)
+    wait = _top(rows.where(F.col("report") == WAITING), wait_order(), k)
+    rate = _top(rows.where(F.col("report") == DAILY_RATE), year_rate_order(), k)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
     return (
