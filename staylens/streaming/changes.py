@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import changes
 from staylens.schema import CHANGE_SCHEMA
-from staylens.streaming import state
 
 
 def _feed(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -43,43 +42,60 @@ def start_change_state(
     output_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> StreamingQuery:
-    """Upsert each batch of the feed into the compacted change state of the bookings.
-
-    Under `output_dir`: ``state/version=<batch>`` holds, per booking key, the
-    delete flag and each column's latest (changed_at, change_id, value);
-    ``orphan_changes/batch_id=<batch>`` the batch's events for unknown
-    bookings. Batch k merges its own compaction into version k - 1, so a late
-    or repeated event can never replace a newer value, and a replayed batch
-    rewrites only its own version. The current bookings are the base table
-    with the newest state applied (`current_bookings`).
+) -> list[StreamingQuery]:
+    """Upsert the change feed into a compacted change state of the bookings, as it arrives.
+
+    Two queries run on the feed:
+
+    * an update-mode aggregation keyed by booking: per key, the delete flag
+      and each column's latest (changed_at, change_id, value). Spark's state
+      store holds it (checkpointed under `checkpoint`/state); after every
+      batch the keys it changed are written to ``updates/batch_id=<batch>``.
+      The merge is a maximum and a logical or, so a late or repeated event
+      never replaces a newer value and the cut into batches does not matter;
+      a replayed batch rewrites its own folder.
+    * a stream-static anti join that appends each event naming an unknown
+      booking once to ``orphan_changes``.
+
+    The current bookings are the base table with the merged updates applied
+    (`current_bookings`): a merge on read, so no batch rewrites the bookings.
     """
     base = output_dir.rstrip("/")
-    keys = bookings.select("index").where(F.col("index").isNotNull()).distinct()
+    feed = _feed(spark, source_dir, files_per_batch)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        partial = changes.compact_partials(batch)
-        previous = state.read_version(spark, f"{base}/state", batch_id - 1)
-        merged = partial if previous is None else previous.unionByName(partial)
-        state.write_version(changes.merge_compact_partials(merged), f"{base}/state", batch_id)
-        orphans = batch.join(keys, "index", "left_anti").dropDuplicates(["change_id"])
-        orphans.select("change_id", "index", "changed_at", "op").write.mode("overwrite").parquet(
-            f"{base}/orphan_changes/batch_id={batch_id}"
-        )
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/updates/batch_id={batch_id}")
 
-    return (
-        _feed(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
+    state = (
+        changes.compact_partials(feed)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_updates)
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/state")
         .trigger(availableNow=True)
         .start()
     )
+    keys = bookings.select("index").where(F.col("index").isNotNull()).distinct()
+    orphans = (
+        feed.join(keys, "index", "left_anti")
+        .dropDuplicates(["change_id"])
+        .select("change_id", "index", "changed_at", "op")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{base}/orphan_changes")
+        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/orphans")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return [state, orphans]
 
 
 def current_bookings(spark: SparkSession, bookings: DataFrame, output_dir: str) -> DataFrame:
-    """The bookings with the newest change state applied (the base table when none is written yet)."""
-    latest = state.latest_version(spark, f"{output_dir.rstrip('/')}/state")
-    if latest is None:
+    """The bookings with every written state update merged and applied (the base table if none)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        updates = spark.read.parquet(f"{output_dir.rstrip('/')}/updates").drop("batch_id")
+    except AnalysisException:
         return bookings
-    compacted = changes.finish_compact(latest.drop("version"))
+    compacted = changes.finish_compact(changes.merge_compact_partials(updates))
     return changes.apply_changes(bookings, None, compacted=compacted)
