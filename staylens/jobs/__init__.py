@@ -116,6 +116,16 @@ def daily_rate_by_room_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_rate_by_room_year(_prepared(spark, tables_dir))
 
 
+def cancellations_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, cancellations and cancellation percentage per hotel and arrival year."""
+    return reports.cancellations_by_hotel(_prepared(spark, tables_dir))
+
+
+def room_assignment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bookings assigned another room than reserved, per room type and year."""
+    return reports.room_assignment_changes(_prepared(spark, tables_dir))
+
+
 def report_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two rows of each report."""
     return reports.report_top_k(_prepared(spark, tables_dir), k=2)

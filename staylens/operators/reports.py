@@ -196,3 +196,40 @@ def reports_long(cancellations: DataFrame, waiting: DataFrame, daily_rate: DataF
         .unionByName(_long(WAITING, waiting, WAITING_COLUMNS[1:]))
         .unionByName(_long(DAILY_RATE, daily_rate, DAILY_RATE_COLUMNS[2:]))
     )
+
+
+def cancellations_by_hotel(prepared: DataFrame) -> DataFrame:
+    """Bookings, cancellations and cancellation percentage per hotel and arrival year.
+
+    The hotel name is taken as it stands (a trailing blank makes another
+    group); counts and percentage follow the monthly report. Ordered by hotel
+    and year, NULLs first.
+    """
+    return (
+        prepared.groupBy(F.col("hotel"), F.col("arrival_date_year").alias("anio"))
+        .agg(
+            group_count("index").alias("reservas"),
+            group_sum("is_canceled").cast("bigint").alias("cancelaciones"),
+            percentage(F.sum("is_canceled"), F.count("index")).alias("porcentaje_cancelaciones"),
+        )
+        .orderBy(F.col("hotel").asc_nulls_first(), F.col("anio").asc_nulls_first())
+    )
+
+
+def room_assignment_changes(prepared: DataFrame) -> DataFrame:
+    """How often the assigned room differs from the reserved one, per reserved room type and year.
+
+    Only bookings with both room types known count; the codes are compared
+    exactly as stored. Ordered by year and room type, NULLs first.
+    """
+    known = prepared.where(F.col("reserved_room_type").isNotNull() & F.col("assigned_room_type").isNotNull())
+    changed = (F.col("assigned_room_type") != F.col("reserved_room_type")).cast("int")
+    return (
+        known.groupBy(F.col("reserved_room_type").alias("tipo_habitacion"), F.col("arrival_date_year").alias("anio"))
+        .agg(
+            F.count(F.lit(1)).alias("reservas"),
+            F.sum(changed).cast("bigint").alias("cambios"),
+            percentage(F.sum(changed), F.count(F.lit(1))).alias("porcentaje_cambios"),
+        )
+        .orderBy(F.col("anio").asc_nulls_first(), F.col("tipo_habitacion").asc_nulls_first())
+    )
