@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.profiling import numeric_column_names, numeric_values
 from staylens.operators.quantiles import approx_quantiles, exact_quantiles, value_counts
+from staylens.sources.tables import checkpoint_dir
 
 BOX_COLUMNS = ["column_name", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 _QUARTILES = (0.25, 0.5, 0.75)
@@ -48,8 +49,9 @@ def _whiskers(counts: DataFrame, fences: DataFrame, weight: str | None) -> DataF
 
 
 def _assemble(df: DataFrame, columns: Sequence[str] | None, quartiles: DataFrame, whiskers: DataFrame) -> DataFrame:
-    stats = quartiles.join(whiskers, "column_name", "left")
-    out = _column_list(df, columns).join(stats, "column_name", "left")
+    # Both sides hold one row per numeric column, a bound set by the schema.
+    stats = quartiles.join(F.broadcast(whiskers), "column_name", "left")
+    out = _column_list(df, columns).join(F.broadcast(stats), "column_name", "left")
     return out.orderBy("_pos").select(
         "column_name",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
@@ -65,11 +67,16 @@ def _assemble(df: DataFrame, columns: Sequence[str] | None, quartiles: DataFrame
 def box_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact box-plot statistics per INT/DOUBLE column (NULL and NaN left out, repeats kept).
 
-    Values are reduced to per-column value counts once; quartiles, whiskers
-    and outlier counts are all computed from those counts, never from the
-    raw rows again. A column without values gives n = 0 and NULLs.
+    Values are reduced to per-column value counts once (checkpointed);
+    quartiles, whiskers and outlier counts are all computed from those
+    counts, never from the raw rows again. A column without values gives
+    n = 0 and NULLs.
     """
-    counts = value_counts(numeric_values(df, columns))
+    # The value counts (one row per distinct value of each column) feed the
+    # quartiles, the sizes and the whiskers: materialise them once so the raw
+    # rows are scanned once.
+    checkpoint_dir(df.sparkSession)
+    counts = value_counts(numeric_values(df, columns)).checkpoint(eager=True)
     q = exact_quantiles(counts, _QUARTILES).select(
         "column_name", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
