@@ -342,7 +342,7 @@ def csv_quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_dir: s
     out = output_dir or work_dir(spark, "csv_quarantine_bad_lines")
     path = f"{out.rstrip('/')}/quarantine"
     extracts.rejected_lines(extracts.classify_lines(_lines(spark, tables_dir))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(extracts.QUARANTINE_SCHEMA).parquet(path)
 
 
 def extract_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,3 +152,13 @@ def test_valid_and_rejected_partition_the_lines(spark, sf001):
     assert sum(counts.values()) == lines.count()
     assert extracts.valid_rows(c).count() == counts["valid"]
     assert extracts.rejected_lines(c).where(F.col("reason").isNull()).count() == 0
+
+
+def test_load_of_lines_without_data(spark, scratch):
+    """A load whose lines are only a header and blanks leaves empty, readable outputs."""
+    from staylens.plans.extracts import load_extract_lines
+
+    lines = _lines_df(spark, [EXTRACT_HEADER, "", "\r"])
+    bookings, quarantine = load_extract_lines(spark, lines, scratch)
+    assert bookings.count() == 0 and quarantine.count() == 0
+    assert bookings.columns[-2:] == ["file_name", "line_number"]
