@@ -66,21 +66,26 @@ def apply_changes(bookings: DataFrame, changes: DataFrame | None, compacted: Dat
     untouched and changes for unknown keys are ignored. Repeated booking rows
     stay repeated. `compacted` may be given instead of `changes`.
 
-    Bookings with a NULL key never match, so they bypass the join: in a
-    shuffle join they would all hash to one partition. Their branch filters
-    on ``index IS NULL``, which Parquet answers from row-group statistics.
-    The keyed join is left to the planner: a broadcast only when the compacted
-    side is known to be small, otherwise a shuffle join whose skewed
-    partitions AQE splits.
+    The bookings are scanned once. The join key is (key, salt): the salt is 0
+    on both sides for real keys, and for NULL keys - which never match - it is
+    the input split, so in a shuffle join they spread over many partitions
+    instead of hashing to one. Both salts are built from the partition id,
+    which keeps the optimizer from folding them into a constant and dropping
+    them from the join key. The planner broadcasts the compacted side only
+    when it is known to be small; otherwise AQE splits skewed partitions of
+    the shuffle join.
     """
     compact = compact_changes(changes) if compacted is None else compacted
     right = compact.select(
         F.col(KEY).alias("_k"),
+        (F.spark_partition_id() * F.lit(0)).alias("_salt_r"),
         F.col("deleted").alias("_deleted"),
         *[F.col(c).alias(f"_new_{c}") for c in CHANGE_VALUE_COLUMNS],
     )
-    keyed = bookings.where(F.col(KEY).isNotNull())
-    joined = keyed.join(right, keyed[KEY] == right["_k"], "left")
+    left = bookings.withColumn(
+        "_salt", F.when(F.col(KEY).isNull(), F.spark_partition_id()).otherwise(F.spark_partition_id() * F.lit(0))
+    )
+    joined = left.join(right, (left[KEY] == right["_k"]) & (left["_salt"] == right["_salt_r"]), "left")
     kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     out = []
     for f in bookings.schema.fields:
@@ -88,7 +93,7 @@ def apply_changes(bookings: DataFrame, changes: DataFrame | None, compacted: Dat
             out.append(F.coalesce(F.col(f"_new_{f.name}").cast(f.dataType), F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
-    return kept.select(*out).unionByName(bookings.where(F.col(KEY).isNull()))
+    return kept.select(*out)
 
 
 def orphan_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:

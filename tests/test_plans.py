@@ -6,7 +6,7 @@ import re
 import pytest
 
 from staylens import jobs
-from staylens.operators import cleaning, profiling, reports
+from staylens.operators import changes, cleaning, profiling, reports
 
 
 def _plan(df) -> str:
@@ -62,6 +62,15 @@ def test_no_python_and_no_cartesian_products(spark, sf001, name):
         assert node not in plan, (name, node)
 
 
-def test_change_merge_keeps_null_keys_out_of_the_join(spark, sf001):
-    plan = _plan(jobs.cancellations_by_month_current(spark, sf001))
-    assert "isnull(index" in plan.replace(" ", "") or "IsNull(index)" in plan
+def test_change_merge_scans_bookings_once_and_salts_null_keys(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = changes.apply_changes(_bookings(spark, sf001), spark.read.parquet(os.path.join(sf001, "reservation_changes.parquet")))
+        plan = _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert plan.count("reservations.parquet") == 1
+    join = next(line for line in plan.split("\n") if "SortMergeJoin" in line)
+    assert "_salt" in join and "_salt_r" in join
