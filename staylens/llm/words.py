@@ -21,6 +21,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(string.punctuation.encode())] = True
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -75,10 +76,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, drop_punctuation: bool = False) -> Words:
-    """All words. Without punctuation, a word of nothing else is no word."""
+def find_words(texts: pa.Array, fold: bool = False) -> Words:
+    """All words; folded, those of the texts in lower case and without ASCII punctuation.
+
+    Lower case covers the letters of ASCII and Latin-1.
+    """
     data, bounds = text_bytes(texts)
-    if drop_punctuation:
+    if fold:
+        data = _LOWER[data]
+        # In UTF-8 the capitals from A with grave on are 0xC3 and 0x80 to 0x9E, 0x97 being a sign.
+        accented = np.flatnonzero((data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)) + 1
+        data[accented[data[accented] != 0x97]] += 0x20
         keep = ~_PUNCTUATION[data]
         bounds = np.concatenate(([0], np.cumsum(keep)))[bounds]
         data = data[keep]
