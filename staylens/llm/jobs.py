@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import packing, quality_rules, token_counts
+from staylens.llm import decontamination, jaccard_join, line_dedup, packing, quality, quality_rules, secrets, token_counts, toxicity
 from staylens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -33,3 +33,40 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judge_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether it passes the rules of its language and source."""
     return quality_rules.judge_documents(read_table(spark, tables_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, and its number of links."""
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality.score_documents(docs, quality.fit_on_labels(docs, read_table(spark, tables_dir, "labels")))
+
+
+def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts by pattern, a checksum of these spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = secrets.scan_secrets(docs, secrets.learn_formats(docs))
+    count = lambda kind: F.size(F.filter("base", lambda span: F.startswith(span, F.lit(f"{kind}:")))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, secrets.KINDS), F.sha2(F.array_join("base", ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans")
+    )
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, and how many went."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score_documents(docs, toxicity.fit_on_labels(docs, read_table(spark, tables_dir, "labels")))

@@ -76,10 +76,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, fold: bool = False) -> Words:
+def find_words(texts: pa.Array, fold: bool = False, part_punctuation: bool = False) -> Words:
     """All words; folded, those of the texts in lower case and without ASCII punctuation.
 
-    Lower case covers the letters of ASCII and Latin-1.
+    Lower case covers the letters of ASCII and Latin-1. With `part_punctuation`,
+    runs of ASCII punctuation are words of their own.
     """
     data, bounds = text_bytes(texts)
     if fold:
@@ -98,6 +99,11 @@ def find_words(texts: pa.Array, fold: bool = False) -> Words:
     ends[:-1] &= ~inside[1:]
     last = edges[edges > 0] - 1
     ends[last] = inside[last]
+    if part_punctuation:
+        mark = _PUNCTUATION[data]
+        change = (mark[1:] != mark[:-1]) & inside[1:] & inside[:-1]
+        begins[1:] |= change
+        ends[:-1] |= change
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     text = np.searchsorted(bounds, start, "right") - 1
     return Words(data, bounds, start, end, text, hash_spans(data, start, end))
