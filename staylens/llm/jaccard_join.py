@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -97,14 +98,17 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
 
 def _links(sizes: np.ndarray, values: list[np.ndarray], similarity: float) -> np.ndarray:
     """Which pairs of sets have at least the given Jaccard similarity, as a square matrix."""
-    found, column, count = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
+    if len(values) == 2:
+        common = len(np.intersect1d(*values, assume_unique=True))
+        return np.full((2, 2), common >= similarity * (sizes.sum() - common) - 1e-4)
+    _, column, count = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(values)), sizes)
     shared = count > 1
     column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
     common = np.zeros((len(values), len(values)), np.float32)
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    width = max(1, 4_000_000 // len(values))
+    width = min(max(1, 4_000_000 // len(values)), int(shared.sum()) or 1)
     for start in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, (start, start + width))
         block = np.zeros((len(values), width), np.float32)
@@ -125,52 +129,74 @@ def _local_roots(linked: np.ndarray) -> np.ndarray:
         root = low
 
 
+class _Block(NamedTuple):
+    """Sets to compare with one another, or with those of another part if `crossed`."""
+
+    leaf: int
+    crossed: bool
+    keys: np.ndarray
+    sizes: np.ndarray
+    copies: np.ndarray
+    part: np.ndarray
+    shingles: list[np.ndarray]
+    leaves: list[np.ndarray]
+
+
+def _compare_block(block: _Block, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Sets, their numbers of linked documents, and the first set each is connected to; None without links."""
+    linked = _links(block.sizes, block.shingles, similarity)
+    np.fill_diagonal(linked, False)
+    if block.crossed:
+        linked &= block.part[:, None] != block.part[None, :]
+    if not linked.any():
+        return None
+    # A pair that meets in several leaves counts in the first of them.
+    earlier = [held[held < block.leaf] for held in block.leaves]
+    distinct, place = np.unique(np.concatenate(earlier), return_inverse=True)
+    counted = linked
+    if len(distinct):
+        inside = np.zeros((len(block.keys), len(distinct)), np.float32)
+        inside[np.repeat(np.arange(len(earlier)), [len(held) for held in earlier]), place] = 1
+        counted = linked & (inside @ inside.T == 0)
+    return block.keys, counted @ block.copies, block.keys[_local_roots(linked)]
+
+
 def _compare(similarity: float):
-    """Compare the sets of each block; the rows of a block follow one another."""
-
-    def compare_block(block: pa.Table) -> pa.Table | None:
-        keys, copies = block.column("set").to_numpy(), block.column("copies").to_numpy()
-        sizes = block.column("size").to_numpy()
-        part = block.column("part").to_numpy()
-        leaf, low, high = (block.column(name)[0].as_py() for name in ("leaf", "low", "high"))
-        linked = _links(sizes, [np.frombuffer(x.as_buffer(), "<u4") for x in block.column("shingles").combine_chunks()], similarity)
-        np.fill_diagonal(linked, False)
-        if low != high:
-            linked &= part[:, None] != part[None, :]
-        if not linked.any():
-            return None
-        # A pair that meets in several leaves counts in the first of them.
-        held = [x.as_py() for x in block.column("leaves")]
-        earlier = {k: n for n, k in enumerate(sorted({k for x in held for k in x if k < leaf}))}
-        if earlier:
-            inside = np.zeros((len(keys), len(earlier)), np.float32)
-            for n, x in enumerate(held):
-                inside[n, [earlier[k] for k in x if k < leaf]] = 1
-            counted = linked & (inside @ inside.T == 0)
-        else:
-            counted = linked
-        root = keys[_local_roots(linked)]
-        return pa.table({"set": keys, "links": (counted * copies[None, :]).sum(axis=1).astype(np.int64), "root": root})
+    """Compare the sets of each (leaf, low, high); the rows of one follow one another."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["leaf", "low", "high"]
-        held: list[pa.RecordBatch] = []
-        last = None
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Block]]:
+        """The blocks that end in each batch."""
+        rest: list[pa.RecordBatch] = []
         for batch in batches:
-            keys = np.stack([batch.column(name).to_numpy() for name in names]) if batch.num_rows else np.empty((3, 0))
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                if a == b:
-                    continue
-                key = tuple(keys[:, a].tolist())
-                if key != last and held:
-                    if found := compare_block(pa.Table.from_batches(held)):
-                        yield from found.to_batches()
-                    held = []
-                held.append(batch.slice(a, b - a))
-                last = key
-        if held and (found := compare_block(pa.Table.from_batches(held))):
-            yield from found.to_batches()
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*rest, batch]).combine_chunks()
+            place = np.stack([table.column(name).to_numpy() for name in ("leaf", "low", "high")])
+            cuts = [0, *(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1).tolist()]
+            yield made(table.slice(0, cuts[-1]), place, cuts)
+            rest = table.slice(cuts[-1]).to_batches()
+        if rest:
+            table = pa.Table.from_batches(rest)
+            place = np.stack([table.column(name).to_numpy() for name in ("leaf", "low", "high")])
+            yield made(table, place, [0, table.num_rows])
+
+    def made(table: pa.Table, place: np.ndarray, cuts: list[int]) -> list[_Block]:
+        if not table.num_rows:
+            return []
+        table = table.combine_chunks()
+        keys, sizes, copies, part = (table.column(name).to_numpy() for name in ("set", "size", "copies", "part"))
+        shingles = [np.frombuffer(held, "<u4") for held in table.column("shingles").to_pylist()]
+        leaves = table.column("leaves").to_numpy()
+        return [
+            _Block(int(place[0, a]), place[1, a] != place[2, a], keys[a:b], sizes[a:b], copies[a:b], part[a:b], shingles[a:b], list(leaves[a:b]))
+            for a, b in zip(cuts, cuts[1:], strict=False)
+        ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in blocks(batches):
+            found = [links for block in group if (links := _compare_block(block, similarity))]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["set", "links", "root"])
 
     return run
 

@@ -146,16 +146,33 @@ def _backward(w: dict[str, np.ndarray], x: np.ndarray, c: dict, error: np.ndarra
     return g, d_given[0] @ w["in"][0].T + (d_given[1] @ w["in"][1].T)[::-1]
 
 
-def _associated(hashes: np.ndarray, text: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes in enough training documents, and the log odds of a toxic document among theirs."""
-    pairs = np.unique(np.stack([hashes, text.astype(np.uint64)]), axis=1)
-    found, at = np.unique(pairs[0], return_inverse=True)
-    toxic = np.bincount(at, labels[pairs[1].astype(np.int64)], minlength=len(found))
-    total = np.bincount(at, minlength=len(found))
-    share = np.clip(labels.mean(), 0.01, 0.99)
+def _associated(kinds: np.ndarray, toxic: np.ndarray, total: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes found in enough documents, and the log odds of a toxic document among theirs."""
     odds = np.log((toxic + share) / (total - toxic + 1 - share)) - np.log(share / (1 - share))
     often = total >= LEAST_DOCUMENTS
-    return found[often], odds[often]
+    return kinds[often], odds[often]
+
+
+def _associations(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Known words and five-grams, each with its log odds, from the documents that hold them."""
+    distinct, chosen, place = np.unique(words.hash, return_index=True, return_inverse=True)
+    of, gram = _grams(words, chosen)
+    grams, gram = np.unique(gram, return_inverse=True)
+    first, size = np.searchsorted(of, np.arange(len(distinct))), np.bincount(of, minlength=len(distinct))
+    counts = [np.zeros((2, len(distinct))), np.zeros((2, len(grams)))]
+    # Some documents at a time: each word stands for up to a dozen five-grams.
+    for part in np.array_split(np.arange(len(labels)), max(1, len(labels) // 250)):
+        a, b = np.searchsorted(words.text, (part[0], part[-1] + 1))
+        held = np.unique(place[a:b] * len(labels) + words.text[a:b])
+        word, text = held // len(labels), held % len(labels)
+        n = size[word]
+        each = np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        pairs = np.unique(gram[each] * len(labels) + np.repeat(text, n))
+        for count, at, text in ((counts[0], word, text), (counts[1], pairs // len(labels), pairs % len(labels))):
+            count[0] += np.bincount(at, labels[text], minlength=count.shape[1])
+            count[1] += np.bincount(at, minlength=count.shape[1])
+    share = float(np.clip(labels.mean(), 0.01, 0.99))
+    return *_associated(distinct, *counts[0], share), *_associated(grams, *counts[1], share)
 
 
 def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, seed: int = 5) -> Model:
@@ -172,14 +189,8 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 6, seed: int = 5) ->
     n_train = len(texts) - len(texts) // 5
     both = len(set(labels[:n_train].tolist())) == 2
     words = find_words(pa.array(texts[:n_train], pa.string()), fold=True)
-    known, word_odds = _associated(words.hash, words.text, labels[:n_train]) if both else (np.empty(0, np.uint64), np.empty(0))
-    _, chosen, place = np.unique(words.hash, return_index=True, return_inverse=True)
-    of, gram = _grams(words, chosen)
-    count = np.bincount(of, minlength=len(chosen))
-    first = np.cumsum(count) - count
-    size = count[place]
-    each = np.repeat(first[place] - np.cumsum(size) + size, size) + np.arange(size.sum())
-    grams, gram_odds = _associated(gram[each], np.repeat(words.text, size), labels[:n_train]) if both else (np.empty(0, np.uint64), np.empty(0))
+    none = np.empty(0, np.uint64), np.empty(0)
+    known, word_odds, grams, gram_odds = _associations(words, labels[:n_train]) if both else (*none, *none)
     w = {
         "word": 0.05 * near(len(known) + 1, WIDTH), "gram": 0.05 * near(len(grams) + 1, WIDTH), "pad": np.zeros((1, WIDTH), np.float32),
         "in": near(2, 2 * WIDTH, 3 * HIDDEN), "in_bias": np.zeros((2, 3 * HIDDEN), np.float32),
