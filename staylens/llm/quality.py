@@ -165,7 +165,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     model = fit(learn_vectors(docs, text_column), texts, marks)
     # The sample holds both classes in other shares than the labels do.
     share = labels.where(in_training).where("quality IN (0, 1)").agg(F.avg("quality")).first()[0]
-    if share is None or not 0 < share < 1 or not 0 < marks.mean() < 1:
+    if share is None or len(set(marks.tolist())) < 2:
         return model
     odds = lambda x: np.log(x / (1 - x))
     return model._replace(shift=float(odds(share) - odds(marks.mean())))

@@ -87,9 +87,11 @@ class _Pieces:
         return np.array(self._model.encode(text), np.uint32)
 
     def ids_and_ends(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        pieces = self._model.encode(text, out_type="immutable_proto").pieces
+        pieces = self._model.encode(text, return_type="proto").pieces
         ids = np.array([piece.id for piece in pieces], np.uint32)
-        return ids, np.array([piece.end for piece in pieces], np.int64)
+        # The library counts bytes.
+        chars = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
+        return ids, np.append(0, chars)[[piece.end for piece in pieces]]
 
 
 def _byte_characters() -> dict[str, int]:
@@ -162,7 +164,7 @@ def encode(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: i
     if len(text) <= chunk:
         yield tokenizer.ids(text)
         return
-    begin, stop = 0, chunk
+    origin, begin, stop = 0, 0, chunk
     ids, ends = tokenizer.ids_and_ends(text[:stop])
     while stop < len(text):
         width = overlap
@@ -176,9 +178,9 @@ def encode(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: i
         if at:
             yield ids[ends <= at]
             ids, ends = next_ids[next_ends > at], next_ends[next_ends > at]
-            begin, stop = at, after + chunk + width // 2
+            origin, begin, stop = after, at, after + chunk + width // 2
         else:
             stop = begin + 2 * (stop - begin)
-            ids, ends = tokenizer.ids_and_ends(text[begin:stop])
-            ends = ends + begin
+            ids, ends = tokenizer.ids_and_ends(text[origin:stop])
+            ids, ends = ids[ends + origin > begin], ends[ends + origin > begin] + origin
     yield ids

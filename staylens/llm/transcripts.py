@@ -32,7 +32,7 @@ _BEGIN = np.array([[0.0, 0.9, 0.1], [0.01, 0.09, 0.9], [0.01, 0.9, 0.09]])
 _START = np.log(np.array([0.2, 0.75, 0.05, 1e-12, 1e-12, 1e-12]))
 _CONTINUE = 0.6
 #: How likely a turn's first line has no marker, its role's, or another role's.
-_FIRST_LINE = {"none": 0.1, "own": 0.88, "other": 0.01}
+_FIRST_LINE = {"none": 0.2, "own": 0.78, "other": 0.01}
 _LATER_LINE = {"none": 0.985, "marker": 0.005}
 
 
@@ -59,7 +59,7 @@ def _line_scores(line: str, after_blank: bool) -> tuple[np.ndarray, int]:
     # Turns tend to follow blank lines, and users to ask.
     first = first * (0.8 if after_blank else 0.2)
     asks = np.array([0.05, 0.5, 0.15]) if line.rstrip().endswith("?") else np.array([0.95, 0.5, 0.85])
-    return np.log(np.concatenate([first * asks, later * (0.2 if after_blank else 0.8) * asks])), width
+    return np.log(np.concatenate([first * asks, later * (0.1 if after_blank else 0.9) * asks])), width
 
 
 def parse_transcript(text: str) -> list[tuple[str, str]]:
