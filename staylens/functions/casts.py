@@ -10,12 +10,9 @@ _INT_LOW = -2147483649.0  # exclusive bounds of the values that truncate into IN
 _INT_HIGH = 2147483648.0
 
 
-# Text that Spark's cast could read as a double: decimals with optional
-# exponent and type suffix, the special names, and hexadecimal floats.
-_NUMERIC_TEXT = (
-    r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?[df]?|nan|inf|infinity"
-    r"|0x[0-9a-f]*\.?[0-9a-f]*p[+-]?\d+[df]?)\s*$"
-)
+# Decimals with optional exponent, and the special names. Spark's cast also
+# reads type suffixes and hexadecimal floats, but a code such as 2D is no number.
+_NUMERIC_TEXT = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
 
 
 def to_double(c: Column, dtype: T.DataType) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import changes
 from staylens.schema import CHANGE_SCHEMA
+from staylens.sources.tables import path_exists
 
 
 def _feed(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -91,11 +92,9 @@ def start_change_state(
 
 def current_bookings(spark: SparkSession, bookings: DataFrame, output_dir: str) -> DataFrame:
     """The bookings with every written state update merged and applied (the base table if none)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        updates = spark.read.parquet(f"{output_dir.rstrip('/')}/updates").drop("batch_id")
-    except AnalysisException:
+    path = f"{output_dir.rstrip('/')}/updates"
+    if not path_exists(spark, path):
         return bookings
+    updates = spark.read.parquet(path).drop("batch_id")
     compacted = changes.finish_compact(changes.merge_compact_partials(updates))
     return changes.apply_changes(bookings, None, compacted=compacted)

@@ -12,34 +12,22 @@ _RANGE = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
 def split(line: str) -> list[str]:
-    fields, i, n = [], 0, len(line)
-    while True:
-        buf = []
-        if i < n and line[i] == '"':
-            i += 1
-            while i < n:
-                if line[i] == '"':
-                    if i + 1 < n and line[i + 1] == '"':
-                        buf.append('"')
-                        i += 2
-                        continue
-                    i += 1
-                    break
-                buf.append(line[i])
-                i += 1
-            else:
-                fields.append("".join(buf))
-                return fields
-        while i < n and line[i] != ",":
-            buf.append(line[i])
-            i += 1
-        fields.append("".join(buf))
-        if i >= n:
-            return fields
-        i += 1
-        if i == n:
+    """Fields between the commas outside double quotes, without the quotes that enclose them."""
+    fields, quoted = [""], False
+    for c in line:
+        if c == "," and not quoted:
             fields.append("")
-            return fields
+            continue
+        quoted ^= c == '"'
+        fields[-1] += c
+    return [unquote(field) for field in fields]
+
+
+def unquote(field: str) -> str:
+    if not field.startswith('"'):
+        return field
+    body, rest = re.fullmatch(r'"((?:[^"]|"")*)(?:"(.*))?', field, re.DOTALL).groups()
+    return body.replace('""', '"') + (rest or "")
 
 
 def convert(text: str, kind: str):

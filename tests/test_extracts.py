@@ -4,11 +4,15 @@ import math
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from staylens.functions import casts
 from staylens.operators import extracts
 from staylens.schema import BOOKING_COLUMNS, EXTRACT_HEADER
 from staylens.sources.landing import read_extract_files
+from staylens.streaming import state
 from tests import brute_extracts as brute
 
 GOOD = (
@@ -162,3 +166,45 @@ def test_load_of_lines_without_data(spark, scratch):
     bookings, quarantine = load_extract_lines(spark, lines, scratch)
     assert bookings.count() == 0 and quarantine.count() == 0
     assert bookings.columns[-2:] == ["file_name", "line_number"]
+
+
+def test_quotes_count_anywhere_in_a_field(spark):
+    """Lines made up for the test."""
+    lines = ['1,a "x,y" b,2', '1, "x,y",2', '"a ""b"", c",d', 'a,"b,c', "a,,"]
+    expected = [["1", 'a "x,y" b', "2"], ["1", ' "x,y"', "2"], ['a "b", c', "d"], ["a", "b,c"], ["a", "", ""]]
+    df = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "k int, line string")
+    found = df.select("k", extracts.split_fields(F.col("line")).alias("f")).orderBy("k").collect()
+    assert [row.f for row in found] == expected
+
+
+def test_only_one_carriage_return_ends_a_line(spark):
+    df = spark.createDataFrame([("abc\r\r",), ("abc\r",)], "line string")
+    assert [r[0] for r in df.select(extracts.clean_line(F.col("line"), F.lit(2))).collect()] == ["abc\r", "abc"]
+
+
+def test_no_line_is_lost_when_splits_change(spark, scratch):
+    """Splits are made to change between planning and running; names hold signs that URLs encode."""
+    name = f"{scratch}/in put%20+1.csv"
+    with open(name, "w") as file:
+        file.writelines(f"line {k}\n" for k in range(50_000))
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "7")
+    try:
+        lines = read_extract_files(spark, scratch, root=scratch)
+        spark.conf.set(setting, "3")
+        rows = lines.collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted((r.line_number, r.line) for r in rows) == [(k + 1, f"line {k}") for k in range(50_000)]
+    assert {r.file_name for r in rows} == {"in put%20+1.csv"}
+
+
+def test_missing_stream_state_is_an_error(spark, scratch):
+    assert state.read_version(spark, scratch, -1) is None
+    with pytest.raises(AnalysisException):
+        state.read_version(spark, scratch, 0)
+
+
+def test_codes_are_not_numbers(spark):
+    df = spark.createDataFrame([("2D",), ("5f",), ("0x1p3",), ("2.5e1",)], "t string")
+    assert [r[0] for r in df.select(casts.to_double(F.col("t"), StringType())).collect()] == [None, None, None, 25.0]
