@@ -27,15 +27,19 @@ def scan_texts(
     value per text under each column name. Other columns of `docs` are not
     read, so their names cannot clash with the new ones.
     """
-    narrow = docs.select(*keep, F.col(text).cast("string").alias(_TEXT))
+    narrow = docs.select(*keep)
     made = StructType.fromDDL(columns)
-    schema = StructType([*narrow.schema.fields[:-1], *made.fields])
+    schema = StructType([*narrow.schema.fields, *made.fields])
+    held = text if text in keep else _TEXT
+    if text not in keep:
+        narrow = docs.select(*keep, F.col(text).cast("string").alias(_TEXT))
+    n_kept = len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, _TEXT):
-            found = measure(batch.column(_TEXT))
+        for batch in slices(batches, held):
+            found = measure(batch.column(held))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *(pa.array(found[name]) for name in made.names)],
+                [*batch.columns[:n_kept], *(pa.array(found[name]) for name in made.names)],
                 names=schema.names,
             )
 

@@ -28,7 +28,7 @@ HELD_OUT_FOLDS = 5
 #: A word or five-gram needs this many training documents for a vector of its own.
 LEAST_DOCUMENTS = 3
 #: Windows scored together.
-BATCH = 4096
+BATCH = 1024
 
 
 class Model(NamedTuple):
@@ -93,8 +93,8 @@ def _vectors(w: dict[str, np.ndarray], word_rows: np.ndarray, of: np.ndarray, gr
     return np.hstack([own, sums])
 
 
-def _forward(w: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, dict]:
-    """Logit of each window; x is (words, windows, inputs). Keeps what the gradients need."""
+def _forward(w: dict[str, np.ndarray], x: np.ndarray, training: bool = True) -> tuple[np.ndarray, dict]:
+    """Logit of each window; x is (words, windows, inputs). In training, keeps what the gradients need."""
     steps, n, _ = x.shape
     h = np.zeros((2, n, HIDDEN), np.float32)
     states, kept = np.empty((2, steps, n, HIDDEN), np.float32), []
@@ -104,7 +104,8 @@ def _forward(w: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, dict]
         reset, update = gates[..., :HIDDEN], gates[..., HIDDEN:]
         held = h @ w["state"]
         new = np.tanh(given[:, t, :, 2 * HIDDEN :] + reset * held)
-        kept.append((h, reset, update, held, new))
+        if training:
+            kept.append((h, reset, update, held, new))
         h = h + update * (new - h)
         states[:, t] = h
     both = np.concatenate([states[0], states[1, ::-1]], axis=2)
@@ -274,7 +275,7 @@ def document_logits(model: Model, texts: pa.Array) -> np.ndarray:
     text, at = _windows(words)
     at = np.append(place, len(vectors) - 1)[at]
     for k in range(0, len(at), BATCH):
-        logit, _ = _forward(model.weights, vectors[at[k : k + BATCH].T])
+        logit, _ = _forward(model.weights, vectors[at[k : k + BATCH].T], training=False)
         np.maximum.at(found, text[k : k + BATCH], logit)
     return found
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; the arrays of a block take about 50 times as much.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
@@ -142,7 +142,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text, mix(hashes)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `limit` bytes of text, or of one row."""
     for batch in batches:
         size = np.diff(text_bytes(batch.column(column))[1])
