@@ -40,4 +40,5 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     for step in steps[1:]:
         later = step.select(F.col("node").alias("root"), F.col("root").alias("last"))
         groups = groups.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
-    return groups
+    # Callers use the groups several times; without this each use repeats all joins.
+    return groups.checkpoint()
