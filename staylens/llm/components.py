@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.sources.tables import checkpoint_dir
+from staylens.llm.kept import write_once
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -14,32 +14,34 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Each step points every node to its smallest neighbour, follows the pointers
     once more, and contracts the edges accordingly, so a group of n nodes takes
     about log n steps and no task gathers a node's neighbours. Repeated edges
-    and loops are allowed; an empty table has no nodes. Joins merge sorted
-    rows: the many steps would fill the driver's memory with broadcast tables.
+    and loops are allowed; an empty table has no nodes.
+
+    Steps are written as Parquet, not checkpointed: a checkpoint keeps Spark's
+    estimate of its size, which each join multiplies, until the numbers alone
+    fill the driver's memory.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = write_once(edges.select("a", "b").where("a <> b").distinct(), "edges")
     steps = []
     while not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         near = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
         near = near.select("node", F.least("node", "low").alias("up"))
         further = near.select(F.col("node").alias("up"), F.col("up").alias("root"))
-        step = near.join(further.hint("merge"), "up").select("node", "root").checkpoint()
+        step = write_once(near.join(further, "up").select("node", "root"), "group_steps")
         steps.append(step)
-        edges = (
-            edges.join(step.select(F.col("node").alias("a"), F.col("root").alias("root_a")).hint("merge"), "a")
-            .join(step.select(F.col("node").alias("b"), F.col("root").alias("root_b")).hint("merge"), "b")
+        contracted = (
+            edges.join(step.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a")
+            .join(step.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b")
             .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
             .where("a <> b")
             .distinct()
-            .checkpoint()
         )
+        edges = write_once(contracted, "edges")
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     groups = steps[0]
     for step in steps[1:]:
         later = step.select(F.col("node").alias("root"), F.col("root").alias("last"))
-        groups = groups.join(later.hint("merge"), "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+        groups = groups.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
     # Callers use the groups several times; without this each use repeats all joins.
-    return groups.checkpoint()
+    return write_once(groups, "groups")
