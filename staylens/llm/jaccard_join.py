@@ -3,9 +3,9 @@
 Every document is a set of five-word shingles. MinHash values sample shingles
 so that two sets draw the same one with a probability equal to their Jaccard
 similarity. Sets that drew the same shingle form a bucket; a bucket of many
-sets is split again on further samples, a small one is compared set by set,
+sets is split again on samples of its own, a small one is compared set by set,
 and whole runs are repeated until a similar pair is met with the wanted
-probability.
+probability, splits included.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_groups
+from staylens.llm.kept import write_once
 from staylens.llm.scan import scan_texts
 from staylens.llm.words import find_words, mix, shingles
 from staylens.sources.tables import checkpoint_dir
@@ -62,32 +63,58 @@ def shingle_sets(texts: pa.Array, n_samples: int) -> dict[str, pa.Array]:
     }
 
 
-def _split(rows: DataFrame, bucket: Column) -> DataFrame:
-    """(bucket, parent_sets, set, samples) with the sets of each bucket counted; buckets of one set go."""
-    rows = rows.withColumn("bucket", bucket)
+def n_runs(similarity: float, recall: float) -> int:
+    """Runs after which a pair at the threshold has met with the wanted probability, however often its buckets are split."""
+    met = 1.0
+    for _ in range(SPLITS):
+        met = 1 - (1 - similarity * met) ** BRANCHES
+    return math.ceil(round(math.log(1 - recall) / math.log(1 - similarity * met), 2))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """(bucket, set, parent_sets, n_sets): the sets of each bucket counted; buckets of one set go."""
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    return rows.join(counts, "bucket")
+    return rows.join(counts, "bucket").checkpoint()
+
+
+def _draw_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The next buckets of each (set, buckets, parent_sets, shingles), by samples that each bucket draws for itself."""
+    branch = np.arange(BRANCHES, dtype=np.uint64)
+    for batch in batches:
+        found = []
+        for key, buckets, parents, held in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            seeds = mix(np.array(buckets, np.int64).view(np.uint64)[:, None] + branch).ravel()
+            spread = mix(np.frombuffer(held, "<u4").astype(np.uint64))
+            samples = np.array([(spread * (seed | np.uint64(1))).min() for seed in seeds])
+            found.append((np.full(len(seeds), key), np.repeat(parents, BRANCHES), mix(seeds ^ mix(samples)).view(np.int64)))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["set", "parent_sets", "bucket"])
 
 
-def _leaves(sets: DataFrame, runs: int) -> DataFrame:
+def _leaves(sets: DataFrame, scanned: DataFrame, runs: int) -> DataFrame:
     """(set, leaf, n_blocks): the buckets in which sets are compared."""
-    first = sets.select("set", "samples", F.lit(None).cast("long").alias("parent_sets"), F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    level = _split(first, F.xxhash64("run", F.expr("samples[run]"))).checkpoint()
-    done = []
-    for depth in range(SPLITS):
+    first = sets.select("set", F.lit(None).cast("long").alias("parent_sets"), F.posexplode("samples").alias("run", "sample"))
+    level = _counted(first.select("set", "parent_sets", F.xxhash64("run", "sample").alias("bucket")))
+    done, shingles = [], None
+    for _ in range(SPLITS):
         dense = F.coalesce(F.col("n_sets") > DENSE * F.col("parent_sets"), F.lit(False))
         settled = (F.col("n_sets") <= BLOCK_SETS) | dense
         done.append(level.where(settled))
         large = level.where(~settled)
         if large.isEmpty():
             break
-        # Each bucket draws its own samples, by its hash, from those no run starts with.
-        start = runs + depth * BRANCHES
-        branches = large.select(
-            "set", "samples", "bucket", F.col("n_sets").alias("parent_sets"),
-            F.explode(F.sequence(F.lit(start), F.lit(start + BRANCHES - 1))).alias("at"),
+        if shingles is None:
+            # All sets that are split later are among those of the first large buckets.
+            rows = sets.join(large.select("set").distinct(), "set").select("row")
+            shingles = write_once(scanned.select("row", "set", "shingles").join(rows, "row").select("set", "shingles"), "split_sets")
+        branches = (
+            large.groupBy("set")
+            .agg(F.collect_list(F.struct("bucket", "n_sets")).alias("at"))
+            .join(shingles, "set")
+            .select("set", "at.bucket", "at.n_sets", "shingles")
+            .mapInArrow(_draw_buckets, "set long, parent_sets long, bucket long")
         )
-        level = _split(branches, F.xxhash64("bucket", "at", F.expr("samples[at]"))).checkpoint()
+        level = _counted(write_once(branches, "branches"))
     else:
         done.append(level)
     leaves = done[0].select("set", "bucket", "n_sets")
@@ -224,27 +251,27 @@ def near_duplicates(
     more than its rows.
     """
     checkpoint_dir(docs.sparkSession)
-    runs = math.ceil(round(math.log(1 - recall) / math.log(1 - similarity), 2))
-    n_samples = runs + SPLITS * BRANCHES
+    runs = n_runs(similarity, recall)
     scanned = scan_texts(
         docs, [id_column], text_column,
-        lambda texts: shingle_sets(texts, n_samples),
+        lambda texts: shingle_sets(texts, runs),
         "set long, size long, shingles binary, samples array<int>",
     ).withColumnRenamed(id_column, "__id")
-    members = scanned.select("__id", "set", "size", "samples").checkpoint()
+    # The shingles are read again for one copy of each set, by its row.
+    scanned = write_once(scanned.withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
+    members = scanned.select("__id", "set")
     sets = (
-        members.where("size > 0")
+        scanned.where("size > 0")
         .groupBy("set")
-        .agg(F.min("__id").alias("first_id"), F.count("*").alias("copies"), F.any_value("samples").alias("samples"))
+        .agg(F.min("__id").alias("first_id"), F.min("row").alias("row"), F.count("*").alias("copies"), F.any_value("samples").alias("samples"))
         .checkpoint()
     )
-    leaves = _leaves(sets, runs).groupBy("set").agg(F.collect_set(F.struct("leaf", "n_blocks")).alias("leaves"))
-    wanted = sets.join(leaves, "set").select("set", F.col("first_id").alias("__id"), "copies", "leaves")
+    leaves = _leaves(sets, scanned, runs).groupBy("set").agg(F.collect_set(F.struct("leaf", "n_blocks")).alias("leaves"))
+    wanted = sets.join(leaves, "set").select("row", "copies", "leaves")
     # The shingles of one copy of each set that shares a bucket.
     held = (
-        scanned.select("__id", "set", "size", "shingles")
-        .join(wanted, ["set", "__id"])
-        .dropDuplicates(["set"])
+        scanned.select("row", "set", "size", "shingles")
+        .join(wanted, "row")
         .select("set", "size", "copies", "shingles", F.col("leaves.leaf").alias("leaves"), F.explode("leaves").alias("at"))
         .select("*", F.col("at.leaf").alias("leaf"), F.expr("pmod(set, at.n_blocks)").cast("int").alias("part"), F.expr("sequence(0, at.n_blocks - 1)").alias("others"))
         .select("*", F.explode("others").alias("other"))
@@ -269,8 +296,7 @@ def near_duplicates(
     classes = of_set.groupBy("root").agg(F.min("first_id").alias("class_id"))
     named = of_set.join(classes, "root").select("set", "class_id", "n_links")
     return (
-        members.select("__id", "set")
-        .join(named, "set", "left")
+        members.join(named, "set", "left")
         .select(F.col("__id").alias(id_column), F.coalesce("class_id", "__id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
     )
 
