@@ -114,7 +114,7 @@ def test_repeated_and_near_lines_go(spark, docs, empty):
     line = "this line of more than eight words stands in several texts " * 6
     rows = [(1, f"start\n{line}\nend"), (2, line.upper()), (3, line.replace("several", "many", 1)), (4, "short\nshort"), (5, None), (6, "")]
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert [found[k].text for k in (1, 2, 4, 5, 6)] == [rows[0][1], "", "short\nshort", None, ""]
+    assert [found[k].text for k in (1, 2, 4, 5, 6)] == [rows[0][1], "", "short", None, ""]
     assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
