@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from staylens.llm.scan import document_key
 from staylens.llm.words import Words, find_words, shingles, slices
 
 #: Words of half a passage. Longer items are indexed in parts of this many words.
@@ -205,7 +206,11 @@ def _pairs_of(hashes: np.ndarray) -> np.ndarray:
     return shingles(whole, 2)[1]
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs`, unchanged, whose document holds no benchmark item."""
-    leaks = find_leaks(docs, benchmark, id_column=id_column, **options).select(F.col(id_column).alias("__leaked"))
-    return docs.join(leaks, docs[id_column].eqNullSafe(leaks["__leaked"]), "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The rows of `docs`, unchanged, whose document holds no benchmark item.
+
+    Documents without an id, or with the same one, are told apart by their texts.
+    """
+    docs = docs.withColumn("__key", document_key(id_column, text_column))
+    leaks = find_leaks(docs, benchmark, id_column="__key", text_column=text_column, **options).select(F.col("__key").alias("__leaked"))
+    return docs.join(leaks, docs["__key"] == leaks["__leaked"], "left_anti").drop("__key")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_groups
 from staylens.llm.kept import write_once
-from staylens.llm.scan import scan_texts
+from staylens.llm.scan import document_key, scan_texts
 from staylens.llm.words import find_words, mix, shingles
 from staylens.sources.tables import checkpoint_dir
 
@@ -305,7 +305,9 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """The rows of `docs`, unchanged, without all but the first document of each group.
 
     The document with the smallest id stays, once if its row is repeated.
+    Documents without an id, or with the same one, are told apart by their texts.
     """
-    first = near_duplicates(docs, id_column=id_column, text_column=text_column, **options)
-    first = first.where(F.col(id_column).eqNullSafe(F.col("class_id"))).select(F.col(id_column).alias("__first"))
-    return docs.join(first, docs[id_column].eqNullSafe(first["__first"]), "left_semi").dropDuplicates([id_column])
+    docs = docs.withColumn("__key", document_key(id_column, text_column))
+    first = near_duplicates(docs, id_column="__key", text_column=text_column, **options)
+    first = first.where(F.col("__key") == F.col("class_id")).select(F.col("__key").alias("__first"))
+    return docs.join(first, docs["__key"] == first["__first"], "left_semi").dropDuplicates(["__key"]).drop("__key")

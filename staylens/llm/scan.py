@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,11 @@ from staylens.llm.words import slices
 _TEXT = "__text"
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """What tells documents apart that have no id or share one; never null, in the order of the ids, null ones last."""
+    return F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.xxhash64(F.col(text_column).cast("string")).alias("text"))
+
+
 def scan_texts(
     docs: DataFrame,
     keep: Sequence[str],
