@@ -167,8 +167,9 @@ def find_spans(text: str, formats: dict[str, Automaton]) -> tuple[list[tuple[str
     for match in _CANDIDATE.finditer(text):
         if not _MIXED.search(match[0]) or any(start < match.end() and match.start() < end for _, start, end in base):
             continue
-        likely = max(formats, key=lambda kind: formats[kind].score(match[0]), default=None)
-        if likely and formats[likely].accepts(match[0]):
+        accepting = [kind for kind in formats if formats[kind].accepts(match[0])]
+        if accepting:
+            likely = max(accepting, key=lambda kind: formats[kind].score(match[0]))
             more.append((f"like_{likely}", match.start(), match.end()))
     return base, sorted(base + more, key=lambda x: (x[1], KINDS.index(x[0]) if x[0] in KINDS else len(KINDS)))
 
