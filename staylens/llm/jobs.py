@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, jaccard_join, line_dedup, packing, quality, quality_rules, secrets, token_counts, toxicity
+from staylens.llm import decontamination, jaccard_join, line_dedup, packing, quality, quality_rules, ranked_search, secrets, token_counts, toxicity, url_rules, whitening
 from staylens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Which parts of which sites may be crawled: (host, path, verdict).
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _vocabulary() -> str:
@@ -70,3 +78,19 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability that each document is toxic."""
     docs = read_table(spark, tables_dir, "documents")
     return toxicity.score_documents(docs, toxicity.fit_on_labels(docs, read_table(spark, tables_dir, "labels")))
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that says so."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components, scaled to unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
