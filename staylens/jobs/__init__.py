@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import cleaning, duplicates, profiling, reports
-from staylens.sources.tables import read_table, work_dir
+from staylens.sources.tables import checkpoint_dir, read_table, work_dir
 
 RESERVATIONS = "reservations"
 LINES = "reservation_lines"
@@ -96,9 +96,25 @@ def residual_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports.
 
 
-def cancellations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly cancellation report, months ordered by their number compared as text."""
-    return reports.cancellations_by_month(_prepared(spark, tables_dir))
+def _write_report(report: DataFrame, output_dir: str, folder: str) -> DataFrame:
+    """Write `report` as a CSV folder with a header, replacing an earlier one, and return its rows.
+
+    The rows are kept in a checkpoint, so they are computed once.
+    """
+    from staylens.sources.csv import write_csv
+
+    checkpoint_dir(report.sparkSession)
+    rows = report.checkpoint()
+    write_csv(rows, f"{output_dir.rstrip('/')}/{folder}")
+    return rows
+
+
+def cancellations_by_month(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Monthly cancellation report, months ordered by their number compared as text; also written as a CSV folder."""
+    from staylens.plans.publish import REPORT_FOLDERS
+
+    report = reports.cancellations_by_month(_prepared(spark, tables_dir))
+    return _write_report(report, output_dir or work_dir(spark, "cancellations_by_month"), REPORT_FOLDERS[reports.CANCELLATIONS])
 
 
 def cancellations_by_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,14 +122,20 @@ def cancellations_by_month_calendar(spark: SparkSession, tables_dir: str) -> Dat
     return reports.cancellations_by_month(_prepared(spark, tables_dir), month_order="calendar")
 
 
-def wait_and_guests_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Waiting days and guests per reserved room type."""
-    return reports.wait_and_guests_by_room(_prepared(spark, tables_dir))
+def wait_and_guests_by_room(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Waiting days and guests per reserved room type; also written as a CSV folder."""
+    from staylens.plans.publish import REPORT_FOLDERS
 
+    report = reports.wait_and_guests_by_room(_prepared(spark, tables_dir))
+    return _write_report(report, output_dir or work_dir(spark, "wait_and_guests_by_room"), REPORT_FOLDERS[reports.WAITING])
 
-def daily_rate_by_room_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean daily rate of valid stays per room type and year."""
-    return reports.daily_rate_by_room_year(_prepared(spark, tables_dir))
+
+def daily_rate_by_room_year(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mean daily rate of valid stays per room type and year; also written as a CSV folder."""
+    from staylens.plans.publish import REPORT_FOLDERS
+
+    report = reports.daily_rate_by_room_year(_prepared(spark, tables_dir))
+    return _write_report(report, output_dir or work_dir(spark, "daily_rate_by_room_year"), REPORT_FOLDERS[reports.DAILY_RATE])
 
 
 def cancellations_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,6 +148,42 @@ def room_assignment_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.room_assignment_changes(_prepared(spark, tables_dir))
 
 
+def nightly_occupancy(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rooms taken, guests and revenue per hotel and night.
+
+    Written as `<output>/nightly_occupancy.csv`; stays that cannot be placed on
+    nights go to the Parquet table `<output>/unplaced_stays`.
+    """
+    from staylens.operators import occupancy
+
+    out = (output_dir or work_dir(spark, "nightly_occupancy")).rstrip("/")
+    prepared = _prepared(spark, tables_dir)
+    occupancy.unplaced_stays(prepared).write.mode("overwrite").parquet(f"{out}/unplaced_stays")
+    return _write_report(occupancy.nightly_occupancy(prepared), out, "nightly_occupancy.csv")
+
+
+def booking_pace(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bookings held at set days before arrival, per hotel and arrival month; also written as a CSV folder."""
+    from staylens.operators import occupancy
+
+    pace = occupancy.booking_pace(_prepared(spark, tables_dir))
+    return _write_report(pace, output_dir or work_dir(spark, "booking_pace"), "booking_pace.csv")
+
+
+def lead_time_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and quartiles of lead time and the share of cancellations, per market segment and channel."""
+    from staylens.operators import segments
+
+    return segments.lead_time_by_segment(_bookings(spark, tables_dir))
+
+
+def adr_outliers_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose daily rate is out of line for their reserved room type and arrival year."""
+    from staylens.operators import segments
+
+    return segments.adr_outliers_by_room(_bookings(spark, tables_dir))
+
+
 def report_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two rows of each report."""
     return reports.report_top_k(_prepared(spark, tables_dir), k=2)
@@ -303,6 +361,15 @@ def apply_reservation_changes(spark: SparkSession, tables_dir: str, output_dir:
     return merge_changes(spark, _bookings(spark, tables_dir), _changes(spark, tables_dir), out)
 
 
+def reservation_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Dated versions of every booking's status, written as the Parquet table `<output>/reservation_history`."""
+    from staylens.operators import history
+
+    path = f"{(output_dir or work_dir(spark, 'reservation_history')).rstrip('/')}/reservation_history"
+    history.reservation_history(_changes(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cancellations_by_month_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly cancellation report over the bookings after the change feed."""
     from staylens.operators import changes

@@ -9,7 +9,7 @@ each slice is scanned on its own, and the few keys that cross a slice boundary
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -28,6 +28,16 @@ def range_slices(df: DataFrame, key: str, order: str, partitions: int | None = N
     return df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
+def edge_totals(slices: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """(_part, key, totals) for the keys that may cross into another slice: the first and last of each.
+
+    At most two rows per slice, so the result is small enough to broadcast.
+    """
+    bounds = slices.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    edge_keys = bounds.select("_part", F.explode(F.array("_first", "_last")).alias(key)).distinct()
+    return slices.join(F.broadcast(edge_keys), ["_part", key]).groupBy("_part", key).agg(*totals)
+
+
 def min_after(slices: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
     """Add `out`: the smallest `value` among rows of the same key with a strictly larger `order`.
 
@@ -38,15 +48,7 @@ def min_after(slices: DataFrame, key: str, order: str, value: str, out: str) ->
         Window.partitionBy("_part", key).orderBy(order).rangeBetween(1, Window.unboundedFollowing)
     )
     local = slices.withColumn("_local", within)
-    # Keys that can cross a boundary are the first and last key of each slice.
-    bounds = slices.groupBy("_part").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    edge_keys = bounds.select("_part", F.explode(F.array("_first", "_last")).alias(key)).distinct()
-    # edge_keys has at most two rows per slice: safe to broadcast.
-    edges = (
-        slices.join(F.broadcast(edge_keys), ["_part", key])
-        .groupBy("_part", key)
-        .agg(F.min(value).alias("_slice_min"))
-    )
+    edges = edge_totals(slices, key, F.min(value).alias("_slice_min"))
     carry = edges.withColumn(
         "_carry",
         F.min("_slice_min").over(
