@@ -184,6 +184,26 @@ def adr_outliers_by_room(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.adr_outliers_by_room(_bookings(spark, tables_dir))
 
 
+def predict_cancellations(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The probability of cancellation of every booking of the latest arrival year, learnt from earlier years.
+
+    Saves the model as `<output>/model`, from which `score_cancellations` can
+    score later bookings, and its quality on the scored year as `<output>/quality`.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from staylens.operators import cancellation_model as model
+
+    out = (output_dir or work_dir(spark, "predict_cancellations")).rstrip("/")
+    earlier, latest = model.split_by_year(_bookings(spark, tables_dir))
+    model.fit_cancellations(earlier).write().overwrite().save(f"{out}/model")
+    scored = model.score_cancellations(PipelineModel.load(f"{out}/model"), latest)
+    share = earlier.where("is_canceled IN (0, 1)").agg(F.avg("is_canceled")).first()[0]
+    model.prediction_quality(scored, 0.5 if share is None else share).write.mode("overwrite").parquet(f"{out}/quality")
+    return scored
+
+
 def report_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two rows of each report."""
     return reports.report_top_k(_prepared(spark, tables_dir), k=2)
