@@ -485,5 +485,5 @@ def profile_raw_reservations(spark: SparkSession, tables_dir: str, output_dir: s
     from staylens.plans.profile import profile_long, profile_table, write_profile
 
     out = output_dir or work_dir(spark, "profile_raw_reservations")
-    written = write_profile(profile_table(_bookings(spark, tables_dir)), out)
+    written = write_profile(spark, profile_table(_bookings(spark, tables_dir)), out)
     return profile_long(written)

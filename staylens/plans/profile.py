@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import boxplot, duplicates, profiling
@@ -12,15 +14,19 @@ PROFILE_COLUMNS = ["section", "column_name", "metric", "value"]
 _BOX_METRICS = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
 
 
-def profile_table(df: DataFrame, key: str = "index") -> dict[str, DataFrame]:
-    """Every profile of `df`, lazily: shape, summary, schema, nulls, duplicates, box."""
+def profile_table(df: DataFrame, key: str = "index") -> dict[str, Callable[[], DataFrame]]:
+    """How to make every profile of `df`: shape, summary, schema, nulls, duplicates, box.
+
+    Nothing runs until a profile is asked for: box statistics run jobs of their
+    own before they return, which would hold up the others.
+    """
     return {
-        "shape": profiling.table_shape(df),
-        "summary": profiling.summary_stats(df),
-        "schema": profiling.schema_report(df),
-        "nulls": profiling.null_ratios(df),
-        "duplicates": duplicates.duplicate_audit(df, key),
-        "box": boxplot.box_stats(df),
+        "shape": lambda: profiling.table_shape(df),
+        "summary": lambda: profiling.summary_stats(df),
+        "schema": lambda: profiling.schema_report(df),
+        "nulls": lambda: profiling.null_ratios(df),
+        "duplicates": lambda: duplicates.duplicate_audit(df, key),
+        "box": lambda: boxplot.box_stats(df),
     }
 
 
@@ -54,17 +60,16 @@ def profile_long(profile: dict[str, DataFrame]) -> DataFrame:
     return shape.unionByName(nulls).unionByName(dup).unionByName(box).select(*PROFILE_COLUMNS)
 
 
-def write_profile(profile: dict[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Write each profile table as Parquet under `output_dir`, replacing earlier output.
+def write_profile(spark: SparkSession, profile: dict[str, Callable[[], DataFrame]], output_dir: str) -> dict[str, DataFrame]:
+    """Make and write each profile table as Parquet under `output_dir`, replacing earlier output.
 
-    The writes run concurrently. Returns the tables read back, so that what
+    All of it runs concurrently. Returns the tables read back, so that what
     is built from them next does not compute the profiles again.
     """
     base = output_dir.rstrip("/")
-    spark = next(iter(profile.values())).sparkSession
 
-    def writer(name: str, df: DataFrame):
-        return lambda: df.write.mode("overwrite").parquet(f"{base}/{name}")
+    def writer(name: str, make: Callable[[], DataFrame]) -> Callable[[], None]:
+        return lambda: make().write.mode("overwrite").parquet(f"{base}/{name}")
 
-    run_all([writer(name, df) for name, df in profile.items()])
+    run_all([writer(name, make) for name, make in profile.items()])
     return {name: spark.read.parquet(f"{base}/{name}") for name in profile}

@@ -199,6 +199,27 @@ def test_no_line_is_lost_when_splits_change(spark, scratch):
     assert {r.file_name for r in rows} == {"in put%20+1.csv"}
 
 
+def test_loaded_files_keep_their_line_numbers(spark, scratch):
+    """Files of made-up lines are read in many blocks; numbers come from what was written."""
+    from staylens.plans.extracts import load_extract_files, loaded_rows
+
+    files = {"a 1.csv": ["\ufeff" + EXTRACT_HEADER, GOOD, "", GOOD + "\r", "bad"], "b.csv": [EXTRACT_HEADER, *(_with(3, str(k)) for k in range(700)), "short"], "c.csv": [EXTRACT_HEADER]}
+    os.makedirs(f"{scratch}/in")
+    for name, lines in files.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        for _ in range(2):  # the second load replaces the first
+            assert load_extract_files(spark, f"{scratch}/in", f"{scratch}/out", root=f"{scratch}/in").count() == 702
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = loaded_rows(spark, f"{scratch}/out").collect()
+    assert {(r.file_name, r.line_number) for r in rows} == {(name, k + 1) for name, lines in files.items() for k in range(len(lines))}
+    assert {(r.file_name, r.line_number, r.line) for r in rows if r.outcome == "rejected"} == {("a 1.csv", 5, "bad"), ("b.csv", 702, "short")}
+    assert all(r.lead_time == r.line_number - 2 for r in rows if r.file_name == "b.csv" and r.outcome == "valid")
+
+
 def test_missing_stream_state_is_an_error(spark, scratch):
     assert state.read_version(spark, scratch, -1) is None
     with pytest.raises(AnalysisException):

@@ -7,6 +7,7 @@ import pytest
 
 from staylens import jobs
 from staylens.operators import changes, cleaning, profiling, reports
+from staylens.plans.profile import profile_table
 
 
 def _plan(df) -> str:
@@ -74,3 +75,14 @@ def test_change_merge_scans_bookings_once_and_salts_null_keys(spark, sf001):
     assert plan.count("reservations.parquet") == 1
     join = next(line for line in plan.split("\n") if "SortMergeJoin" in line)
     assert "_salt" in join and "_salt_r" in join
+
+
+def test_building_a_profile_runs_no_job(spark, sf001):
+    spark.sparkContext.setJobGroup("profile", "profile")
+    try:
+        profile_table(_bookings(spark, sf001).limit(3))
+    finally:
+        jobs_run = [j for j in spark.sparkContext.statusTracker().getJobIdsForGroup("profile")]
+        spark.sparkContext.setJobGroup("", "")
+    # Reading the schema of a Parquet table is a job of its own.
+    assert len(jobs_run) <= 1
