@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import changes
-from staylens.schema import CHANGE_SCHEMA
-from staylens.sources.tables import path_exists
+from staylens.schema import CHANGE_SCHEMA, CHANGE_VALUE_COLUMNS, KEY
+from staylens.streaming import state
 
 
 def _feed(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -36,6 +36,57 @@ def start_dedupe_change_events(
     )
 
 
+def _bucket(key: Column, buckets: int) -> Column:
+    """The part of the bookings table that holds a key; bookings without one are never changed and lie apart."""
+    return F.when(key.isNull(), F.lit(-1)).otherwise(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def _open_table(spark: SparkSession, bookings: DataFrame, output_dir: str, buckets: int) -> None:
+    """Write the bookings in buckets, before the first batch. A stop on the way leaves no state, so it starts again."""
+    if state.latest_version(spark, f"{output_dir}/turns") is not None:
+        return
+    nothing = F.lit(None).cast("struct<changed_at: timestamp, change_id: bigint>")
+    rows = bookings.withColumns({f"_at_{c}": nothing for c in CHANGE_VALUE_COLUMNS})
+    rows = rows.withColumns({"_deleted": F.lit(False), "turn": F.lit(0), "bucket": _bucket(F.col(KEY), buckets)})
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("turn", "bucket").parquet(f"{output_dir}/bookings")
+    turns = spark.range(-1, buckets, numPartitions=1).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("turn"))
+    state.write_version(turns, f"{output_dir}/turns", -1)
+
+
+def _table(spark: SparkSession, output_dir: str, turns: dict[int, int]) -> DataFrame:
+    """The rows of the given buckets, each read from the folder that is its turn; other folders are not opened."""
+    held = spark.read.parquet(f"{output_dir}/bookings")
+    chosen = [(F.col("turn") == turn) & F.col("bucket").isin([b for b, t in turns.items() if t == turn]) for turn in (0, 1)]
+    return held.where(chosen[0] | chosen[1])
+
+
+def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output_dir: str, buckets: int) -> None:
+    """Apply the changes of one batch to the buckets that hold their keys, and set unknown keys aside."""
+    turns = {row.bucket: row.turn for row in state.read_version(spark, f"{output_dir}/turns", batch_id - 1, first=-1).collect()}
+    batch = batch.withColumn("bucket", _bucket(F.col(KEY), buckets))
+    # No more numbers than there are buckets.
+    touched = {row.bucket: turns[row.bucket] for row in batch.select("bucket").distinct().collect()}
+    held = _table(spark, output_dir, touched)
+    known = held.select("bucket", KEY).distinct()
+    unknown = batch.join(known, ["bucket", KEY], "left_anti").dropDuplicates(["change_id"])
+    unknown.select("change_id", KEY, "changed_at", "op").write.mode("overwrite").parquet(f"{output_dir}/orphan_changes/batch_id={batch_id}")
+
+    new = changes.compact_partials(batch).select(
+        F.col(KEY).alias("_key"), F.col("deleted").alias("_gone"), *[F.col(f"_latest_{c}") for c in CHANGE_VALUE_COLUMNS]
+    )
+    merged = held.join(new, held[KEY] == new["_key"], "left")
+    columns = {"_deleted": F.col("_deleted") | F.coalesce("_gone", F.lit(False)), "turn": 1 - F.col("turn")}
+    for c in CHANGE_VALUE_COLUMNS:
+        latest, at = F.col(f"_latest_{c}"), F.struct(F.col(f"_latest_{c}.changed_at"), F.col(f"_latest_{c}.change_id"))
+        newer = latest.isNotNull() & (F.col(f"_at_{c}").isNull() | (at > F.col(f"_at_{c}")))
+        columns |= {c: F.when(newer, latest["v"]).otherwise(F.col(c)), f"_at_{c}": F.when(newer, at).otherwise(F.col(f"_at_{c}"))}
+    merged = merged.withColumns(columns).select(*held.columns)
+    writer = merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("turn", "bucket").parquet(f"{output_dir}/bookings")
+    turns |= {b: 1 - t for b, t in touched.items()}
+    state.write_version(spark.createDataFrame(list(turns.items()), "bucket int, turn int"), f"{output_dir}/turns", batch_id)
+
+
 def start_change_state(
     spark: SparkSession,
     bookings: DataFrame,
@@ -43,58 +94,44 @@ def start_change_state(
     output_dir: str,
     checkpoint: str,
     files_per_batch: int = 1,
-) -> list[StreamingQuery]:
-    """Upsert the change feed into a compacted change state of the bookings, as it arrives.
-
-    Two queries run on the feed:
-
-    * an update-mode aggregation keyed by booking: per key, the delete flag
-      and each column's latest (changed_at, change_id, value). Spark's state
-      store holds it (checkpointed under `checkpoint`/state); after every
-      batch the keys it changed are written to ``updates/batch_id=<batch>``.
-      The merge is a maximum and a logical or, so a late or repeated event
-      never replaces a newer value and the cut into batches does not matter;
-      a replayed batch rewrites its own folder.
-    * a stream-static anti join that appends each event naming an unknown
-      booking once to ``orphan_changes``.
-
-    The current bookings are the base table with the merged updates applied
-    (`current_bookings`): a merge on read, so no batch rewrites the bookings.
+    buckets: int = 64,
+) -> StreamingQuery:
+    """Keep a bookings table current while the change feed arrives.
+
+    `<output_dir>/bookings` first takes over `bookings`, in buckets by key. Each
+    batch rewrites the buckets that hold its keys and no others. Beside each
+    value the table keeps the time and id of the change it came from, so a late or
+    repeated change never replaces a newer value and the cut into batches doesn't
+    matter. Deleted bookings stay as marked rows, so that their later changes
+    are not taken for unknown ones.
+
+    Every bucket has two folders that take turns: a batch reads one and writes
+    the other, then notes whose turn it is. A batch replayed after a stop
+    therefore finds its input unchanged, and storage doesn't grow with the number of batches.
+    Changes that name no booking are set aside in `orphan_changes`.
+
+    Choose as many buckets as the table has files of a good size. Use
+    `current_bookings` and `unknown_changes` to read the results.
     """
     base = output_dir.rstrip("/")
-    feed = _feed(spark, source_dir, files_per_batch)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/updates/batch_id={batch_id}")
-
-    state = (
-        changes.compact_partials(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/state")
-        .trigger(availableNow=True)
-        .start()
-    )
-    keys = bookings.select("index").where(F.col("index").isNotNull()).distinct()
-    orphans = (
-        feed.join(keys, "index", "left_anti")
-        .dropDuplicates(["change_id"])
-        .select("change_id", "index", "changed_at", "op")
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{base}/orphan_changes")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/orphans")
+    _open_table(spark, bookings, base, buckets)
+    return (
+        _feed(spark, source_dir, files_per_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: _merge_batch(spark, batch, batch_id, base, buckets))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    return [state, orphans]
 
 
-def current_bookings(spark: SparkSession, bookings: DataFrame, output_dir: str) -> DataFrame:
-    """The bookings with every written state update merged and applied (the base table if none)."""
-    path = f"{output_dir.rstrip('/')}/updates"
-    if not path_exists(spark, path):
-        return bookings
-    updates = spark.read.parquet(path).drop("batch_id")
-    compacted = changes.finish_compact(changes.merge_compact_partials(updates))
-    return changes.apply_changes(bookings, None, compacted=compacted)
+def current_bookings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bookings table after the last batch, without deleted bookings."""
+    base = output_dir.rstrip("/")
+    turns = {row.bucket: row.turn for row in state.latest_version(spark, f"{base}/turns").collect()}
+    rows = _table(spark, base, turns).where(~F.col("_deleted"))
+    return rows.drop("_deleted", "turn", "bucket", *[f"_at_{c}" for c in CHANGE_VALUE_COLUMNS])
+
+
+def unknown_changes(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every change so far that names no booking, once however often it was received."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/orphan_changes").drop("batch_id").dropDuplicates(["change_id"])
