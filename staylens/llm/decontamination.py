@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from staylens.llm.kept import write_once
 from staylens.llm.scan import document_key
 from staylens.llm.words import Words, find_words, shingles, slices
 
@@ -178,7 +179,7 @@ def find_leaks(
 
 def _search_batches(index: Index, ids: pa.Array, names: list[str], score: float, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text") if len(index.source) else ():
+        for batch in slices(batches, "__text") if len(index.terms) else ():
             words = find_words(batch.column("__text"), fold=True)
             best: dict[tuple[int, int], tuple[float, float, float | None]] = {}
             for start, stop, item, value in zip(*map(np.ndarray.tolist, search(index, words, score)), strict=True):
@@ -213,4 +214,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """
     docs = docs.withColumn("__key", document_key(id_column, text_column))
     leaks = find_leaks(docs, benchmark, id_column="__key", text_column=text_column, **options).select(F.col("__key").alias("__leaked"))
+    # Written first, so that whole texts are shuffled only if many documents leak.
+    leaks = write_once(leaks.distinct(), "leaks")
     return docs.join(leaks, docs["__key"] == leaks["__leaked"], "left_anti").drop("__key")

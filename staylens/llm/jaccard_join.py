@@ -308,6 +308,10 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Documents without an id, or with the same one, are told apart by their texts.
     """
     docs = docs.withColumn("__key", document_key(id_column, text_column))
-    first = near_duplicates(docs, id_column="__key", text_column=text_column, **options)
-    first = first.where(F.col("__key") == F.col("class_id")).select(F.col("__key").alias("__first"))
-    return docs.join(first, docs["__key"] == first["__first"], "left_semi").dropDuplicates(["__key"]).drop("__key")
+    found = near_duplicates(docs, id_column="__key", text_column=text_column, **options)
+    marked = found.groupBy("__key").agg((F.min("class_id") < F.col("__key")).alias("later"), F.count("*").alias("rows"))
+    # Written first, so that whole texts are shuffled only if many documents are marked.
+    marked = write_once(marked.where("later OR rows > 1"), "near_copies")
+    once = docs.join(marked, "__key", "left_anti")
+    repeated = docs.join(marked.where("NOT later"), "__key", "left_semi").dropDuplicates(["__key"])
+    return once.unionByName(repeated).drop("__key")

@@ -11,13 +11,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from staylens.llm.scan import scan_texts
 from staylens.llm.training import Adam, fold, labelled_texts, sigmoid
-from staylens.llm.words import Words, find_words, mix
+from staylens.llm.words import Words, find_words, mix, slices
 
 WINDOW, STRIDE = 32, 24
 GRAM_BYTES = 5
@@ -303,6 +305,15 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
 
 
 def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, that score below the threshold."""
-    measure = lambda texts: {"__toxic": score_texts(model, texts) >= threshold}
-    return scan_texts(docs, docs.columns, text_column, measure, "__toxic boolean").where("NOT __toxic").drop("__toxic")
+    """The rows of `docs`, unchanged, that score below the threshold.
+
+    Only texts go to Python and only the verdicts come back.
+    """
+
+    @F.pandas_udf(BooleanType())
+    def is_toxic(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        scores = [score_texts(model, part.column(0)) for part in slices(iter([batch]), "text")]
+        return pd.Series(np.concatenate([np.empty(0), *scores]) >= threshold)
+
+    return docs.where(~is_toxic(F.col(text_column).cast("string")))

@@ -135,6 +135,8 @@ def test_leaks_are_found_and_others_are_not(spark, docs, empty):
     assert {r.doc_id for r in decontamination.drop_leaks(made, benchmark).collect()} == {4, 5}
     assert decontamination.find_leaks(empty, benchmark).count() == 0
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    punctuation = spark.createDataFrame([(1, "???"), (2, " - ")], "item_id long, text string")
+    assert decontamination.find_leaks(docs, punctuation).count() == 0
 
 
 def test_rule_counts_match_brute_force(docs, empty, texts):
