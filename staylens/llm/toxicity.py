@@ -11,7 +11,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql.types import BooleanType
 
 from staylens.llm.scan import scan_texts
 from staylens.llm.training import Adam, fold, labelled_texts, sigmoid
-from staylens.llm.words import Words, find_words, mix, slices
+from staylens.llm.words import BLOCK_BYTES, Words, find_words, mix, slices
 
 WINDOW, STRIDE = 32, 24
 GRAM_BYTES = 5
@@ -310,10 +309,10 @@ def drop_toxic(docs: DataFrame, model: Model, text_column: str = "text", thresho
     Only texts go to Python and only the verdicts come back.
     """
 
-    @F.pandas_udf(BooleanType())
-    def is_toxic(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        scores = [score_texts(model, part.column(0)) for part in slices(iter([batch]), "text")]
-        return pd.Series(np.concatenate([np.empty(0), *scores]) >= threshold)
+    @F.arrow_udf(BooleanType())
+    def is_toxic(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        scores = [score_texts(model, part.column(0)) for part in slices(iter([batch]), "text", BLOCK_BYTES)]
+        return pa.array(np.concatenate([np.empty(0), *scores]) >= threshold)
 
     return docs.where(~is_toxic(F.col(text_column).cast("string")))
