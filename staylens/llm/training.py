@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,3 +49,13 @@ def labelled_texts(
     texts = docs.select(F.col(id_column).alias("__id"), F.col(text_column).cast("string").alias("text"))
     found = texts.join(F.broadcast(drawn[0].union(drawn[1])), "__id").orderBy("__id", "text").toArrow()
     return [x or "" for x in found["text"].to_pylist()], found["__label"].to_numpy().astype(np.float32)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which the C library would keep for the rest of a long job.
+
+    Training leaves some 150 MB behind. Does nothing where the library can't do it.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
