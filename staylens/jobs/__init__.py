@@ -204,6 +204,28 @@ def predict_cancellations(spark: SparkSession, tables_dir: str, output_dir: str
     return scored
 
 
+def unify_spellings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw bookings with every text value in its commonest spelling, so that reports don't split a group.
+
+    Writes `<output>/replaced`, the replaced spellings with their row counts, and `<output>/bookings`.
+    """
+    from staylens.operators import spellings
+
+    out = (output_dir or work_dir(spark, "unify_spellings")).rstrip("/")
+    bookings = _bookings(spark, tables_dir)
+    spellings.replaced_spellings(bookings).write.mode("overwrite").parquet(f"{out}/replaced")
+    unified = spellings.replace_spellings(bookings, spark.read.parquet(f"{out}/replaced"))
+    unified.write.mode("overwrite").parquet(f"{out}/bookings")
+    return spark.read.parquet(f"{out}/bookings")
+
+
+def column_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each column's values moved against the same month a year earlier, to notice a changed source."""
+    from staylens.operators import drift
+
+    return drift.column_drift_by_month(_bookings(spark, tables_dir))
+
+
 def report_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two rows of each report."""
     return reports.report_top_k(_prepared(spark, tables_dir), k=2)
