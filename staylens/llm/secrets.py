@@ -26,8 +26,11 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Strings that the automata judge; a credential mixes letters and digits.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A credential has this many characters at least.
+LEAST_CHARACTERS = 8
+#: Strings that the automata judge: of the characters that assigned credentials have, with a digit, and no dot at either end.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{6,}[A-Za-z0-9+/_=-]")
+#: A credential mixes letters and digits.
 _MIXED = re.compile(r"[A-Za-z][^A-Za-z0-9]*[0-9]|[0-9][^A-Za-z0-9]*[A-Za-z]")
 #: Most credentials of a kind that its automaton is learnt from.
 LEARN_FROM = 400
@@ -39,7 +42,7 @@ SLACK = 0.05
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, credential) of every match of the three patterns."""
-    found = [("assign", m.start(), m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
+    found = [("assign", m.start(), m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= LEAST_CHARACTERS]
     found += [("access", m.start(), m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", m.start(), m.end(), m[0]) for m in _HEX.finditer(text)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
@@ -160,17 +163,32 @@ def learn_formats(docs: DataFrame, text_column: str = "text", learn_from: int =
     return learnt
 
 
+def _likeliest(value: str, formats: dict[str, Automaton]) -> str | None:
+    """The kind under which a string is likeliest, of those whose automaton accepts it."""
+    accepting = [kind for kind in formats if formats[kind].accepts(value)]
+    return max(accepting, key=lambda kind: formats[kind].score(value), default=None)
+
+
 def find_spans(text: str, formats: dict[str, Automaton]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The spans of the patterns, and those with the strings that match a learnt format elsewhere."""
+    """The spans of the patterns, and those with the strings that match a learnt format elsewhere.
+
+    A string with dots is judged as a whole first, then part by part.
+    """
     base = [span[:3] for span in base_spans(text)]
     more = []
     for match in _CANDIDATE.finditer(text):
-        if not _MIXED.search(match[0]) or any(start < match.end() and match.start() < end for _, start, end in base):
-            continue
-        accepting = [kind for kind in formats if formats[kind].accepts(match[0])]
-        if accepting:
-            likely = max(accepting, key=lambda kind: formats[kind].score(match[0]))
-            more.append((f"like_{likely}", match.start(), match.end()))
+        left = [match.span()]
+        while left:
+            start, end = left.pop()
+            value = text[start:end]
+            if len(value) < LEAST_CHARACTERS or not _MIXED.search(value):
+                continue
+            known = any(begin < end and start < stop for _, begin, stop in base)
+            kind = None if known else _likeliest(value, formats)
+            if kind:
+                more.append((f"like_{kind}", start, end))
+            elif "." in value:
+                left += [(start + part.start(), start + part.end()) for part in re.finditer(r"[^.]+", value)]
     return base, sorted(base + more, key=lambda x: (x[1], KINDS.index(x[0]) if x[0] in KINDS else len(KINDS)))
 
 
