@@ -31,8 +31,6 @@ RATIOS = {
 #: How many interquartile ranges above the upper quartile a ratio may lie.
 SPREAD = 5.0
 SKETCH_SIZE = 400
-#: A group with fewer documents than this has the limits of all groups of its first column.
-LEAST_DOCUMENTS = 200
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS)] = True
@@ -95,8 +93,7 @@ def judge_documents(
     at most `SPREAD` interquartile ranges, or by the least distance given
     there if that is more. The quartiles come from mergeable sketches of the
     documents that did not fail outright, so a hot source is reduced before
-    its rows are shuffled. A group of few documents has the limits of its
-    language, read from the merged sketches of the language's groups.
+    its rows are shuffled. Groups of any size are treated alike.
 
     Returns (id, group columns, counts, ratios, base_failed, kept), one row
     per input row. A null text has no words and fails; null group values form
@@ -125,21 +122,14 @@ def judge_documents(
     sketches = (
         measured.where("NOT base_failed")
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_docs"),
-            *(F.kll_sketch_agg_double(name, F.lit(SKETCH_SIZE)).alias(name) for name in RATIOS),
-        )
-    )
-    wide = sketches.groupBy(F.col(keys[0]).alias("__wide")).agg(
-        *(F.kll_merge_agg_double(name).alias(f"{name}_wide") for name in RATIOS)
+        .agg(*(F.kll_sketch_agg_double(name, F.lit(SKETCH_SIZE)).alias(name) for name in RATIOS))
     )
 
     def limit(name: str, least: float) -> Column:
-        sketch = F.when(F.col("n_docs") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"{name}_wide"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
         return (high + F.greatest(F.lit(least), SPREAD * (high - low))).alias(f"{name}_limit")
 
-    limits = sketches.join(wide, F.col(keys[0]).eqNullSafe(F.col("__wide"))).select(
+    limits = sketches.select(
         *(F.col(key).alias(f"{key}_of") for key in keys),
         *(limit(name, least) for name, least in RATIOS.items()),
     )
