@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from staylens.llm.components import connected_groups
 from staylens.llm.words import find_lines, find_words, hash_spans, mix, slices, text_bytes
@@ -20,89 +20,77 @@ from staylens.sources.tables import checkpoint_dir
 #: Shorter lines are often near by chance and go only if they are equal.
 LEAST_WORDS = 8
 EDIT_SIMILARITY = 0.9
-#: Near lines share their first or their last words, unless edits touch both.
-BLOCK_WORDS = 5
-#: SimHashes of near lines differ in at most this many of their 64 bits.
-DISTANCE = 12
-#: A word counts this often at most, or the commonest words would give unrelated lines near SimHashes.
-MOST_VOTES = 2
-#: Classes in which the words of a line are counted, up to 15 in each, so that the counts fill two numbers.
+#: A line's words are counted in this many classes, four bits each, so that the counts fill two numbers.
 WORD_CLASSES = 32
 #: Pairs whose edit distances are found together, some 30 MB of words.
 PAIRS_AT_ONCE = 50_000
 
 #: What is kept of each line of enough words, and what its copies under a block carry.
-_MEASURES = ["simhash", "head", "tail", "low_counts", "high_counts", "size"]
-_KEYED = ["block", "simhash", "line", "low_counts", "high_counts", "size"]
+_MEASURES = ["size", "low_counts", "high_counts", "words"]
+_KEYED = ["block", "size", "low_counts", "high_counts", "line"]
 
-#: The bits of each byte, one to a byte, so that eight votes are counted by one addition.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+#: How far four classes of counts are from zero together; a count of 15 may also be one below zero.
+_FROM_ZERO = sum(np.minimum(n, 16 - n) for n in (np.arange(1 << 16) >> shift & 15 for shift in (0, 4, 8, 12))).astype(np.uint8)
+_TOP_BITS = np.uint64(0x8888888888888888)
 
 
-def _simhash(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Per line of `size` words, the bits that most of its words' hashes have."""
-    line = np.repeat(np.arange(len(size)), size)
-    word = hashes + line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    order = np.argsort(word)
-    word = word[order]
-    votes = np.ones(len(hashes), bool)
-    votes[order[MOST_VOTES:][word[MOST_VOTES:] == word[:-MOST_VOTES]]] = False
-    hashes, size = hashes[votes], np.bincount(line[votes], minlength=len(size))
-    first = np.cumsum(size) - size
-    place = np.arange(len(hashes)) - np.repeat(first, size)
-    # Counts have a byte each, so a line is summed in parts of up to 255 words.
-    part = np.flatnonzero(place % 255 == 0)
-    line = np.searchsorted(part, first)
-    result = np.empty((len(first), 8), np.uint8)
-    for k, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        counts = np.add.reduceat(_SPREAD[byte], part).view(np.uint8).reshape(-1, 8)
-        votes = np.add.reduceat(counts, line, axis=0, dtype=np.int64)
-        result[:, k] = np.packbits(2 * votes > size[:, None], axis=1).ravel()
-    return result.view(np.int64).ravel()
+def _most_edits(size: np.ndarray, similarity: float) -> np.ndarray:
+    """How many words may be edited between two similar lines, the longer one of `size` words."""
+    return np.floor((1 - similarity) * size + 1e-9).astype(np.int64)
 
 
-def hash_lines(texts: pa.Array, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, ...]:
-    """Text index, line number, hash, SimHash, hashes of the first and last words, class counts and size of every line of enough words.
+def hash_lines(texts: pa.Array, least_words: int = LEAST_WORDS, similarity: float = EDIT_SIMILARITY) -> tuple[np.ndarray | pa.Array, ...]:
+    """Text index, line number, hash, size, class counts and rarest words of every line of enough words.
 
     All hashes are of the line's words in lower case and without punctuation.
     Line numbers count from 0.
     """
-    words = find_words(texts, fold=True)
+    words = find_words(pc.utf8_lower(texts), fold=True)
     start, _, text = find_lines(words.data, words.bounds)
     of = np.searchsorted(start, words.start, "right") - 1
     n_words = np.bincount(of, minlength=len(start))
-    held = words.hash[n_words[of] >= least_words] if len(of) else words.hash
     lines = np.flatnonzero(n_words >= least_words)
     if not len(lines):
         none = np.empty(0, np.int64)
-        return (none,) * 9
+        return (*(none,) * 6, pa.array([], pa.list_(pa.int32())))
+    enough = n_words[of] >= least_words
+    held, length = words.hash[enough], (words.end - words.start)[enough]
     size = n_words[lines]
     first = np.cumsum(size) - size
     place = np.arange(len(held)) - np.repeat(first, size)
     line = mix(np.add.reduceat(mix(held + place.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15), first))
-    simhash = _simhash(held, size)
     breaks = np.concatenate(([0], np.cumsum(words.data == ord("\n"))))
     number = breaks[start[lines]] - breaks[words.bounds[text[lines]]]
-    few = np.minimum(size, BLOCK_WORDS)
-    blocks = (_block_hash(held, begin, few) for begin in (first, first + size - few))
-    return text[lines], number, line.view(np.int64), simhash, *blocks, *_class_counts(held, size), size
+    return text[lines], number, line.view(np.int64), size, *_class_counts(held, size), _rarest_words(held, length, size, similarity)
 
 
 def _class_counts(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """How many words of each line fall into each class, four bits a class."""
+    """How many words of each line fall into each class, modulo 16."""
     line = np.repeat(np.arange(len(size)), size)
     counts = np.bincount(line * WORD_CLASSES + (hashes % np.uint64(WORD_CLASSES)).astype(np.int64), minlength=len(size) * WORD_CLASSES)
-    counts = np.minimum(counts, 15).astype(np.uint8).reshape(-1, 2, WORD_CLASSES // 2)
+    counts = (counts & 15).astype(np.uint8).reshape(-1, 2, WORD_CLASSES // 2)
     return np.ascontiguousarray(counts[:, 0] | counts[:, 1] << 4).view(np.int64).T
 
 
-def _block_hash(hashes: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """A hash of the `size` words from each beginning on, whether they open or close their line."""
-    total = np.zeros(len(begin), np.uint64)
-    for k in range(BLOCK_WORDS):
-        word = hashes[np.minimum(begin + k, len(hashes) - 1)]
-        total += np.where(k < size, mix(word + np.uint64(k)), np.uint64(0))
-    return mix(total).view(np.int64)
+def _rarest_words(hashes: np.ndarray, length: np.ndarray, size: np.ndarray, similarity: float) -> pa.Array:
+    """Of each line, so many words that any two similar lines have one of them in common.
+
+    If up to k words of a line are edited, and all lines put their words in one
+    order, the first k + 1 words of both lines share one. Any order will do; long
+    words come first, as they are rare in most languages, so few lines meet.
+    Lines too short for a single edit have no words here.
+    """
+    line = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    # 28 bits for the line, 5 for the length and 31 for the word. Words of one hash count as one.
+    rank = line << np.uint64(36) | (31 - np.minimum(length, 31)).astype(np.uint64) << np.uint64(31) | hashes >> np.uint64(33)
+    rank.sort()
+    place = np.arange(len(rank)) - np.repeat(np.cumsum(size) - size, size)
+    n_kept = np.where(_most_edits(size / similarity, similarity) > 0, _most_edits(size, similarity) + 1, 0)
+    kept = place < np.repeat(n_kept, size)
+    kept[1:] &= rank[1:] != rank[:-1]
+    rank = rank[kept]
+    bounds = np.searchsorted(rank >> np.uint64(36), np.arange(len(size) + 1, dtype=np.uint64))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((rank & np.uint64(0x7FFFFFFF)).astype(np.int32)))
 
 
 def hash_short_lines(texts: pa.Array, long_text: np.ndarray, long_number: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -192,7 +180,7 @@ def _short_distances(words: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np
 
 def _numbered_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all lines as numbers, equal for equal words, and where each line begins and ends."""
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(lines.cast(pa.large_string())))
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines.cast(pa.large_string())))
     size = pc.list_value_length(words).to_numpy(zero_copy_only=False)
     return words.flatten().dictionary_encode().indices.to_numpy(), np.concatenate(([0], np.cumsum(size)))
 
@@ -214,8 +202,8 @@ def _edit_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 
 @F.arrow_udf(ArrayType(StringType()))
 def _lines_at(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-    """The lines of the given numbers of each text."""
-    lines = (text.as_py().split("\n") for text in texts)
+    """The lines of the given numbers of each text, in lower case."""
+    lines = (text.as_py().split("\n") for text in pc.utf8_lower(texts))
     return pa.array([[held[k] for k in at.as_py()] for held, at in zip(lines, numbers, strict=True)], pa.list_(pa.string()))
 
 
@@ -230,7 +218,7 @@ def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Table]]:
-    """Rows (block, simhash, line, ...) in order, cut only between blocks: their columns of numbers, and all columns."""
+    """Rows (block, ...) in order, cut only between blocks: their columns of numbers, and all columns."""
 
     def joined(held: list[pa.RecordBatch]) -> tuple[np.ndarray, pa.Table]:
         table = pa.Table.from_batches(held)
@@ -252,28 +240,35 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
         yield joined(held)
 
 
+def _apart(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far the sixteen counts of each number are from those of the other, modulo 16, in sum."""
+    # All sixteen are subtracted at once.
+    parts = _FROM_ZERO[(((x | _TOP_BITS) - (y & ~_TOP_BITS)) ^ ((x ^ ~y) & _TOP_BITS)).view(np.uint16)]
+    return parts[::4] + parts[1::4] + parts[2::4] + parts[3::4]
+
+
 def _near(rows: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of rows have near SimHashes, and class counts that leave the edit similarity possible."""
-    _, simhash, _, low, high, size = rows[:6]
-    # The bits of a signed number would be counted without its sign.
-    near = np.bitwise_count((simhash[a] ^ simhash[b]).view(np.uint64)) <= DISTANCE
-    at = np.flatnonzero(near)
-    x, y = (np.stack([low[k], high[k]], axis=1).view(np.uint8) for k in (a[at], b[at]))
-    apart = np.concatenate([(x & 15).astype(np.int8) - (y & 15), (x >> 4).astype(np.int8) - (y >> 4)], axis=1).astype(np.int16)
-    # An edit takes away one word at most and adds one at most.
-    edits = np.maximum(np.maximum(apart, 0).sum(axis=1), np.maximum(-apart, 0).sum(axis=1))
-    near[at] = edits <= (1 - similarity) * np.maximum(size[a[at]], size[b[at]]) + 1e-9
-    return near
+    """Which pairs of rows have sizes and class counts that leave the edit similarity possible."""
+    size = rows[1]
+    # A replaced word changes two counts by one, an added or missing one changes one.
+    left = 2 * _most_edits(np.maximum(size[a], size[b]), similarity) - np.abs(size[a] - size[b])
+    near = np.flatnonzero(left >= 0)
+    for counts in rows[2:4]:
+        left[near] -= _apart(counts[a[near]].view(np.uint64), counts[b[near]].view(np.uint64))
+        near = near[left[near] >= 0]
+    return left >= 0
 
 
 def _place_before(rows: np.ndarray, similarity: float) -> np.ndarray:
-    """The closest earlier near row of the same block, or -1."""
-    key = rows[0]
+    """The closest earlier near row of the same block, or -1; the rows of a block are in order of size, up or down."""
+    key, size = rows[:2]
     before, at, step = np.full(len(key), -1), np.arange(len(key)), 0
     while len(at):
         step += 1
         at = at[at >= step]
         at = at[key[at] == key[at - step]]
+        # Rows further off differ even more in size.
+        at = at[np.abs(size[at] - size[at - step]) <= _most_edits(np.maximum(size[at], size[at - step]), similarity)]
         near = _near(rows, at, at - step, similarity)
         before[at[near]] = at[near] - step
         at = at[~near]
@@ -283,27 +278,50 @@ def _place_before(rows: np.ndarray, similarity: float) -> np.ndarray:
 def _closest_before(similarity: float):
     """Each line with the closest near one before it in its block, or with itself.
 
-    Rows (block, simhash, line, counts, size) come in order. Lines without any near one go.
+    Rows (block, size, counts, line) come in order. Lines without any near one go.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in _whole_blocks(batches):
             before = _place_before(rows, similarity)
             held = (before >= 0) | (_place_before(rows[:, ::-1], similarity)[::-1] >= 0)
-            closest = np.where(before >= 0, rows[2, before], rows[2])
+            closest = np.where(before >= 0, rows[4, before], rows[4])
             yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in (*rows, closest)], names=[*_KEYED, "before"])
 
     return run
 
 
-def _first_of_next(key: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """For each of the rows, sorted by key and root, where the next root or key begins."""
+def _pairs_between_groups(key: np.ndarray, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows of one key and different roots, many at a time; the rows are sorted by key and root."""
     begin = np.flatnonzero((key[1:] != key[:-1]) | (root[1:] != root[:-1])) + 1
-    return np.append(begin, len(key))[np.searchsorted(begin, np.arange(len(key)), "right")]
+    at = np.arange(len(key))
+    other = np.append(begin, len(key))[np.searchsorted(begin, at, "right")]
+    while len(at):
+        inside = other < len(key)
+        at, other = at[inside], other[inside]
+        same = key[at] == key[other]
+        at, other = at[same], other[same]
+        yield at, other
+        other = other + 1
+
+
+def _near_other_groups(similarity: float):
+    """The rows (block, size, counts, line, root) that are near one of another root in their block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in _whole_blocks(batches):
+            rows = rows[:, np.lexsort((rows[-1], rows[0]))]
+            held = np.zeros(rows.shape[1], bool)
+            for at, other in _pairs_between_groups(rows[0], rows[-1]):
+                near = _near(rows, at, other, similarity)
+                held[at[near]] = held[other[near]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in rows], names=[*_KEYED, "root"])
+
+    return run
 
 
 def _links_between_groups(similarity: float):
-    """Similar pairs of lines that join groups; rows (block, simhash, line, counts, size, root, text) come in order.
+    """Similar pairs of lines that join groups; rows (block, size, counts, line, root, text) come in order.
 
     Lines of one root are never compared, and two groups no more once a pair
     has joined them, so there are fewer links than groups.
@@ -314,15 +332,10 @@ def _links_between_groups(similarity: float):
             words, bounds = _numbered_words(table.column("text").combine_chunks())
             order = np.lexsort((rows[-1], rows[0]))
             rows = rows[:, order]
-            key, line = rows[0], rows[2]
+            line = rows[4]
             _, group = np.unique(rows[-1], return_inverse=True)
             joined = np.arange(group.max() + 1)
-            at, other = np.arange(len(key)), _first_of_next(key, rows[-1])
-            while len(at):
-                inside = other < len(key)
-                at, other = at[inside], other[inside]
-                same = key[at] == key[other]
-                at, other = at[same], other[same]
+            for at, other in _pairs_between_groups(rows[0], rows[-1]):
                 apart = np.flatnonzero(joined[group[at]] != joined[group[other]])
                 near = apart[_near(rows, at[apart], other[apart], similarity)]
                 near = near[_similar_lines(words, bounds, order[at[near]], order[other[near]], similarity)]
@@ -334,7 +347,6 @@ def _links_between_groups(similarity: float):
                         links.append((line[a], line[b]))
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(links).T], names=["a", "b"])
-                other = other + 1
 
     return run
 
@@ -351,7 +363,7 @@ def _line_texts(wanted: DataFrame, distinct: DataFrame, docs: DataFrame) -> Data
         docs.select("__key", "__text")
         .join(places, "__key")
         .select(F.explode(F.arrays_zip("lines", _lines_at("__text", "numbers").alias("texts"))).alias("at"))
-        .select(F.col("at.lines").alias("line"), F.translate(F.lower("at.texts"), string.punctuation, "").alias("text"))
+        .select(F.col("at.lines").alias("line"), F.translate("at.texts", string.punctuation, "").alias("text"))
         .dropDuplicates(["line"])
     )
 
@@ -367,23 +379,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
 
 def _near_groups(distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(node, root): distinct lines connected by near SimHashes and a high edit similarity.
+    """(node, root): distinct lines connected by a high edit similarity.
 
-    At first each line is compared with its closest one alone, which connects
-    most variants of a line without all their pairs. Then the near pairs of each
+    Every two similar lines share a block, that of one of their rarest words. At
+    first each line is compared with its closest one alone, which connects most
+    variants of a line without all their pairs. Then the near pairs of each
     block that are still in two groups are compared where the block lies, until
-    one joins them, so no group is lost.
+    one joins them, so no link is lost.
     """
-    in_order = lambda rows: rows.repartition("block").sortWithinPartitions("block", "simhash", "line")
-    keyed = distinct.select(F.explode(F.array_distinct(F.array("head", "tail"))).alias("block"), *_KEYED[1:])
-    near = in_order(keyed).mapInArrow(_closest_before(similarity), ", ".join(f"{name} long" for name in [*_KEYED, "before"])).checkpoint()
+    in_order = lambda rows: rows.repartition("block").sortWithinPartitions(*_KEYED)
+    schema = lambda *names: ", ".join(f"{name} long" for name in names)
+    keyed = distinct.select(F.explode(F.col("words").cast("array<long>")).alias("block"), *_KEYED[1:])
+    near = in_order(keyed).mapInArrow(_closest_before(similarity), schema(*_KEYED, "before")).checkpoint()
     texts = _line_texts(near.select("line").distinct(), distinct, docs).checkpoint()
     closest = near.where("line <> before").select(F.least("line", "before").alias("a"), F.greatest("line", "before").alias("b")).distinct()
     groups = connected_groups(_similar(closest, texts, similarity))
     grouped = near.join(groups.withColumnRenamed("node", "line"), "line", "left").select(*_KEYED, F.coalesce("root", "line").alias("root"))
-    # Most blocks are one group by now.
+    # Most blocks are one group by now, and most lines of the others are near their own group alone.
     divided = grouped.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("block")
-    grouped = grouped.join(divided, "block", "left_semi").join(texts, "line").select(*_KEYED, "root", "text")
+    grouped = in_order(grouped.join(divided, "block", "left_semi")).mapInArrow(_near_other_groups(similarity), schema(*_KEYED, "root"))
+    grouped = grouped.join(texts, "line").select(*_KEYED, "root", "text")
     more = in_order(grouped).mapInArrow(_links_between_groups(similarity), "a long, b long").checkpoint()
     if more.isEmpty():
         return groups
@@ -403,10 +418,9 @@ def drop_repeated_lines(
     without punctuation, shorter ones as they are, without blanks around them.
     Equal lines form a group, and so do lines of at least `least_words` words of
     which a share `similarity` of the words stays when one is edited into the
-    other, with all they are linked to. Such lines are found if they begin or
-    end with the same five words and their SimHashes differ in at most 12 bits,
-    as is so for some 95 of 100. The occurrence in the document of the smallest
-    id stays (null ids come first), the others go.
+    other, with all they are linked to. Every such pair counts, wherever the
+    edits are. The occurrence in the document of the smallest id stays (null
+    ids come first), the others go.
 
     Returns the columns of `docs` and `n_removed`, the number of lines taken
     out (a column of that name is replaced). A null text stays null; a text
@@ -418,16 +432,17 @@ def drop_repeated_lines(
         {"__text": F.col(text_column).cast("string"), "__key": F.xxhash64(id_column, text_column)}
     )
     narrow = docs.select(F.col(id_column).alias("id"), "__key", "__text")
-    long = [StructField(name, LongType()) for name in ("key", "number", "line", *_MEASURES)]
-    schema = StructType([narrow.schema.fields[0], *long])
+    long = [StructField(name, LongType()) for name in ("key", "number", "line", *_MEASURES[:-1])]
+    schema = StructType([narrow.schema.fields[0], *long, StructField("words", ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "__text"):
-            long = hash_lines(batch.column("__text"), least_words)
+            long = hash_lines(batch.column("__text"), least_words, similarity)
             short = hash_short_lines(batch.column("__text"), *long[:2])
-            for text, *found in (long, (*short, *[pa.nulls(len(short[0]), pa.int64())] * len(_MEASURES))):
+            none = pa.nulls(len(short[0]), pa.int64())
+            for (text, *found), words in ((long[:-1], long[-1]), ((*short, none, none, none), pa.nulls(len(none), long[-1].type))):
                 kept = batch.select(["id", "__key"]).take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, found)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, found), words], names=schema.names)
 
     lines = write_once(narrow.mapInArrow(run, schema), "lines")
     distinct = (
@@ -435,7 +450,7 @@ def drop_repeated_lines(
         .agg(F.min(F.struct("id", "key", "number")).alias("first"), F.count("*").alias("n"), *(F.any_value(name).alias(name) for name in _MEASURES))
         .checkpoint()
     )
-    groups = _near_groups(distinct.where("simhash IS NOT NULL"), docs, similarity).withColumnRenamed("node", "line")
+    groups = _near_groups(distinct.where("words IS NOT NULL"), docs, similarity).withColumnRenamed("node", "line")
     linked = distinct.select("line", "first").join(groups, "line")
     kept_of = linked.groupBy("root").agg(F.min("first").alias("kept"))
     linked = linked.join(kept_of, "root").select("line", "kept")

@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
 from staylens.llm import line_dedup
 
@@ -26,7 +25,7 @@ def variants(pick, n):
         for _ in range(pick.randrange(1, 5)):
             words[pick.randrange(len(words))] = f"x{pick.randrange(10_000)}"
         if pick.random() < 0.1:
-            # The same words in another order: an equal SimHash, but no similar line.
+            # The same words in another order: equal counts, but no similar line.
             pick.shuffle(words)
         lines.append(" ".join(words))
     return lines
@@ -67,22 +66,32 @@ def removed(spark, lines):
 
 def test_every_line_with_a_near_one_in_its_blocks_is_found(spark):
     lines = variants(random.Random(8), 300)
-    simhash = line_dedup.hash_lines(pa.array(lines))[3].view(np.uint64).tolist()
-    ends = [{tuple(x.split()[:5]), tuple(x.split()[-5:])} for x in lines]
-    pairs = [(a, b) for a, b in similar_pairs(lines) if (simhash[a] ^ simhash[b]).bit_count() <= line_dedup.DISTANCE and ends[a] & ends[b]]
-    assert any((simhash[a] ^ simhash[b]) >> 63 for a, b in pairs)
-    root = groups(len(lines), pairs)
+    root = groups(len(lines), similar_pairs(lines))
     assert len(set(root)) < len(lines)
     assert removed(spark, lines) == {k: int(root[k] != k) for k in range(len(lines))}
 
 
+def test_similar_lines_are_found_wherever_the_edits_are(spark):
+    """Made-up lines whose first and last words and several between them differ; the second one of each pair is similar."""
+    lines = []
+    for k, n in enumerate((20, 30, 50, 100, 300)):
+        words = [f"w{k}x{i}" for i in range(n)]
+        edited = ["a", *words[1:-1], "b"]
+        edited[n // 2 : n // 2 + n // 10 - 2] = ["c"] * (n // 10 - 2)
+        lines += [" ".join(words), " ".join(edited), " ".join([*edited[: n // 4], "d", *edited[n // 4 + 1 :]])]
+    lines += ["ÇA И " + " ".join(f"v{i}" for i in range(8)), "ça и " + " ".join(f"v{i}" for i in range(7)) + " z"]
+    found = removed(spark, lines)
+    # The third line is similar to the second one, which links it to the first.
+    assert found == {k: int(k % 3 > 0) for k in range(15)} | {15: 0, 16: 1}
+
+
 def test_signs_do_not_make_lines_differ(spark):
     words = [f"w{k}" for k in range(20)]
     assert removed(spark, [" ".join(words), ", ".join([*words[:19], "x"]) + "!"]) == {0: 0, 1: 1}
 
 
 def test_nine_of_ten_similar_pairs_are_found(spark):
-    """Pairs of lines of 10 to 80 words, one in ten words edited at most, with nothing known of their SimHashes."""
+    """Pairs of lines of 10 to 80 words, one in ten words edited at most, wherever the edits are."""
     pick = random.Random(2)
     lines = []
     for _ in range(400):
@@ -94,7 +103,7 @@ def test_nine_of_ten_similar_pairs_are_found(spark):
         lines += [" ".join(words), " ".join(edited)]
     found = removed(spark, lines)
     similar = [k for k in range(0, len(lines), 2) if lines[k] != lines[k + 1] and plain_distance(lines[k].split(), lines[k + 1].split()) <= 0.1 * max(len(lines[k].split()), len(lines[k + 1].split()))]
-    assert len(similar) > 250 and sum(found[k + 1] for k in similar) >= 0.9 * len(similar)
+    assert len(similar) > 250 and all(found[k + 1] for k in similar)
     assert sum(found[k] for k in range(0, len(lines), 2)) == 0
 
 
