@@ -55,3 +55,11 @@ def test_stages_keep_clean_documents(spark, tmp_path):
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     assert all(sum(n for _, n in pieces) == max(at + n for at, n in pieces) <= 1024 for pieces in sequences.values())
     assert np.mean([sum(n for _, n in pieces) for pieces in sequences.values()]) > 700
+
+
+def test_lines_edited_at_both_ends_go(spark):
+    words = prose(1, 40).split()
+    edited = ["new", *words[1:-1], "end"]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited) + "\n" + prose(2))], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: " ".join(words), 2: prose(2)}
