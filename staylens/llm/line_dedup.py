@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from staylens.llm.components import connected_groups
 from staylens.llm.words import find_lines, find_words, hash_spans, mix, slices, text_bytes
@@ -22,8 +23,14 @@ LEAST_WORDS = 8
 EDIT_SIMILARITY = 0.9
 #: A line's words are counted in this many classes, four bits each, so that the counts fill two numbers.
 WORD_CLASSES = 32
-#: Pairs whose edit distances are found together, some 30 MB of words.
-PAIRS_AT_ONCE = 50_000
+#: Texts are split up to this many bytes together, whose arrays fit a processor's cache.
+BYTES_AT_ONCE = 250_000
+#: So many near pairs are collected before their words are compared.
+PAIRS_AT_ONCE = 2_000
+#: Pairs with more edits than this are compared one by one.
+EDITS_AT_ONCE = 100
+#: Pairs are compared together up to this many places, some 30 MB.
+CELLS_AT_ONCE = 500_000
 
 #: What is kept of each line of enough words, and what its copies under a block carry.
 _MEASURES = ["size", "low_counts", "high_counts", "words"]
@@ -140,64 +147,122 @@ def edit_distance(a: list[str], b: list[str]) -> int:
     return distance
 
 
-def edit_distances(words: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The edit distance of each pair of lines, given as numbered words and where each line begins and ends.
+class _Lines:
+    """Lines of numbered words, and how far any two agree from given places on.
 
-    Lines of up to 64 words have a column of the distance table in one number,
-    so the tables of many pairs are filled together.
+    For each power of two there is a hash of that many words from each place. A
+    word that no other line has closes each line, so no run goes on in the next one.
     """
-    size = np.diff(bounds)
-    a, b = np.where(size[a] <= size[b], a, b), np.where(size[a] <= size[b], b, a)
-    distance = np.empty(len(a), np.int64)
-    for k in np.flatnonzero((size[a] > 64) | (size[a] == 0)):
-        distance[k] = edit_distance(*(words[bounds[x] : bounds[x + 1]].tolist() for x in (a[k], b[k])))
-    short = np.flatnonzero((size[a] <= 64) & (size[a] > 0))
-    short = short[np.argsort(size[b[short]])]
-    for at in np.array_split(short, len(short) // PAIRS_AT_ONCE + 1):
-        distance[at] = _short_distances(words, bounds, a[at], b[at])
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray):
+        self.words, self.bounds = words, bounds
+        self.size = size = np.diff(bounds)
+        self.start = bounds[:-1] + np.arange(len(size))
+        closed = np.empty(len(words) + len(size), np.uint64)
+        closed[np.arange(len(words)) + np.repeat(np.arange(len(size)), size)] = words
+        closed[self.start + size] = np.arange(len(size), dtype=np.uint64) + np.uint64(1 << 32)
+        self.hashes = [mix(closed + np.uint64(1))]
+        for step in (1 << k for k in range(int(size.max(initial=0)).bit_length() - 1)):
+            last = self.hashes[-1]
+            self.hashes.append(last * np.uint64(0x9E3779B97F4A7C15))
+            self.hashes[-1][:-step] += mix(last[step:])
+
+    @cached_property
+    def counts(self) -> np.ndarray:
+        """How many words of each line fall into each of 256 classes, modulo 256."""
+        counts = np.zeros((len(self.size), 256), np.uint8)
+        for first in range(0, len(counts), PAIRS_AT_ONCE):
+            part = self.bounds[first : first + PAIRS_AT_ONCE + 1]
+            at = np.repeat(np.arange(len(part) - 1) * 256, np.diff(part)) + self.words[part[0] : part[-1]] % 256
+            counts[first : first + len(part) - 1] = np.bincount(at, minlength=(len(part) - 1) * 256).reshape(-1, 256)
+        return counts
+
+    def equal_words(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many words are equal from places `a` and `b` on."""
+        at = a.copy()
+        ahead = b - a
+        for k in reversed(range(len(self.hashes))):
+            hashes = self.hashes[k]
+            at += (hashes[at] == hashes[at + ahead]).astype(np.int64) << k
+        return at - a
+
+
+def edit_distances(words: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The edit distance of each pair of lines, given as numbered words and where each line begins and ends."""
+    lines = _Lines(words, bounds)
+    return _distances_up_to(np.maximum(lines.size[a], lines.size[b]), lines, a, b)
+
+
+def _distances_up_to(most: np.ndarray, lines: _Lines, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The edit distance of each pair of lines, or more than `most` if it is greater than that."""
+    size = lines.size
+    distance = np.where(a == b, 0, most + 1)
+    open_pairs = (a != b) & (np.abs(size[a] - size[b]) <= most)
+    for k in np.flatnonzero(open_pairs & (most > EDITS_AT_ONCE)):
+        distance[k] = edit_distance(*(lines.words[lines.bounds[x] : lines.bounds[x + 1]].tolist() for x in (a[k], b[k])))
+    few = np.flatnonzero(open_pairs & (most <= EDITS_AT_ONCE))
+    few = few[np.argsort(most[few], kind="stable")]
+    cells = np.cumsum(2 * most[few] + 3)
+    for at in np.split(few, np.flatnonzero(np.diff(cells // CELLS_AT_ONCE)) + 1):
+        if len(at):
+            distance[at] = _few_edits(most[at], lines, a[at], b[at])
     return distance
 
 
-def _short_distances(words: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """`edit_distance` of many pairs at once; lines `a` have 1 to 64 words."""
-    n, m = bounds[a + 1] - bounds[a], bounds[b + 1] - bounds[b]
-    column = np.arange(64)
-    rows = np.where(column < n[:, None], words[np.minimum(bounds[a][:, None] + column, len(words) - 1)], -1)
-    one = np.uint64(1)
-    last = one << (n - 1).astype(np.uint64)
-    rises, falls, distance = np.full(len(a), ~np.uint64(0)), np.zeros(len(a), np.uint64), n.copy()
-    for k in range(m.max(initial=0)):
-        word = words[np.minimum(bounds[b] + k, len(words) - 1)]
-        equal = np.packbits(rows == word[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
-        diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
-        right_up, right_down = falls | ~(diagonal | rises), rises & diagonal
-        step = ((right_up & last) > 0).astype(np.int64) - ((right_down & last) > 0)
-        distance += np.where(k < m, step, 0)
-        right_up = right_up << one | one
-        rises, falls = right_down << one | ~(diagonal | right_up), right_up & diagonal
+def _few_edits(most: np.ndarray, lines: _Lines, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`_distances_up_to` for pairs at once: with each further edit, how far can each shift between the lines get (Ukkonen 1985)?"""
+    size, distance = lines.size, most + 1
+    # A greater shift takes too many edits to come back from.
+    widest = int(((most + np.abs(size[a] - size[b])) // 2).max())
+    middle = widest + 1
+    shift = np.arange(-middle, middle + 1)
+    n, m, start_a, start_b = size[a], size[b], lines.start[a], lines.start[b]
+    pair, far = np.arange(len(a)), np.full((len(a), len(shift)), -(1 << 40))
+    for edits in range(int(most.max()) + 1):
+        low, high = middle - min(edits, widest), middle + min(edits, widest) + 1
+        if edits:
+            # A word of `a` is replaced, one of `b` added, or one of `a` left out.
+            reached = np.maximum(np.maximum(far[:, low:high], far[:, low + 1 : high + 1]) + 1, far[:, low - 1 : high - 1])
+        else:
+            reached = np.zeros((len(pair), 1), np.int64)
+        reached = np.minimum(reached, np.minimum(n[:, None], m[:, None] - shift[low:high]))
+        row, column = np.nonzero((reached >= 0) & (reached + shift[low:high] >= 0))
+        at = reached[row, column]
+        reached[row, column] += lines.equal_words(start_a[row] + at, start_b[row] + at + shift[low:high][column])
+        far[:, low:high] = reached
+        done = far[np.arange(len(pair)), m - n + middle] >= n
+        distance[pair[done]] = edits
+        left = ~done & (most[pair] > edits)
+        if not left.all():
+            pair, far, n, m, start_a, start_b = (x[left] for x in (pair, far, n, m, start_a, start_b))
+        if not len(pair):
+            break
     return distance
 
 
-def _numbered_words(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all lines as numbers, equal for equal words, and where each line begins and ends."""
+def _numbered_words(lines: pa.Array) -> _Lines:
+    """The lines with a number for each word, equal for equal words."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lines.cast(pa.large_string())))
     size = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-    return words.flatten().dictionary_encode().indices.to_numpy(), np.concatenate(([0], np.cumsum(size)))
+    return _Lines(words.flatten().dictionary_encode().indices.to_numpy(), np.concatenate(([0], np.cumsum(size))))
 
 
-def _similar_lines(words: np.ndarray, bounds: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs of lines keep enough words when one is edited into the other."""
-    size = np.diff(bounds)
-    return 1 - edit_distances(words, bounds, a, b) / np.maximum(np.maximum(size[a], size[b]), 1) >= similarity
+def _few_words_apart(lines: _Lines, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which pairs of lines hold nearly the same words, in any order, as `most` edits leave them."""
+    counts = lines.counts
+    left = 2 * most - np.abs(lines.size[a] - lines.size[b])
+    for first in range(0, len(a), PAIRS_AT_ONCE):
+        at = slice(first, first + PAIRS_AT_ONCE)
+        left[at] -= np.abs((counts[a[at]] - counts[b[at]]).view(np.int8)).view(np.uint8).sum(axis=1, dtype=np.int64)
+    return left >= 0
 
 
-@F.arrow_udf(DoubleType())
-def _edit_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    """1 for equal lines, less by the share of words to change."""
-    words, bounds = _numbered_words(pa.concat_arrays([a, b]))
-    size, at = np.diff(bounds), np.arange(len(a))
-    longer = np.maximum(np.maximum(size[: len(a)], size[len(a) :]), 1)
-    return pa.array(1 - edit_distances(words, bounds, at, at + len(a)) / longer)
+def _similar_lines(lines: _Lines, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of lines keep enough words when one is edited into the other."""
+    most = _most_edits(np.maximum(lines.size[a], lines.size[b]), similarity)
+    similar = _few_words_apart(lines, a, b, most)
+    similar[similar] = _distances_up_to(most[similar], lines, a[similar], b[similar]) <= most[similar]
+    return similar
 
 
 @F.arrow_udf(ArrayType(StringType()))
@@ -259,10 +324,10 @@ def _near(rows: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) ->
     return left >= 0
 
 
-def _place_before(rows: np.ndarray, similarity: float) -> np.ndarray:
-    """The closest earlier near row of the same block, or -1; the rows of a block are in order of size, up or down."""
+def _near_one_before(rows: np.ndarray, similarity: float) -> np.ndarray:
+    """Which rows have a near one before them in their block; the rows of a block are in order of size, up or down."""
     key, size = rows[:2]
-    before, at, step = np.full(len(key), -1), np.arange(len(key)), 0
+    held, at, step = np.zeros(len(key), bool), np.arange(len(key)), 0
     while len(at):
         step += 1
         at = at[at >= step]
@@ -270,83 +335,66 @@ def _place_before(rows: np.ndarray, similarity: float) -> np.ndarray:
         # Rows further off differ even more in size.
         at = at[np.abs(size[at] - size[at - step]) <= _most_edits(np.maximum(size[at], size[at - step]), similarity)]
         near = _near(rows, at, at - step, similarity)
-        before[at[near]] = at[near] - step
+        held[at[near]] = True
         at = at[~near]
-    return before
-
-
-def _closest_before(similarity: float):
-    """Each line with the closest near one before it in its block, or with itself.
-
-    Rows (block, size, counts, line) come in order. Lines without any near one go.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in _whole_blocks(batches):
-            before = _place_before(rows, similarity)
-            held = (before >= 0) | (_place_before(rows[:, ::-1], similarity)[::-1] >= 0)
-            closest = np.where(before >= 0, rows[4, before], rows[4])
-            yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in (*rows, closest)], names=[*_KEYED, "before"])
+    return held
 
-    return run
-
-
-def _pairs_between_groups(key: np.ndarray, root: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows of one key and different roots, many at a time; the rows are sorted by key and root."""
-    begin = np.flatnonzero((key[1:] != key[:-1]) | (root[1:] != root[:-1])) + 1
-    at = np.arange(len(key))
-    other = np.append(begin, len(key))[np.searchsorted(begin, at, "right")]
-    while len(at):
-        inside = other < len(key)
-        at, other = at[inside], other[inside]
-        same = key[at] == key[other]
-        at, other = at[same], other[same]
-        yield at, other
-        other = other + 1
 
-
-def _near_other_groups(similarity: float):
-    """The rows (block, size, counts, line, root) that are near one of another root in their block."""
+def _with_near_ones(similarity: float):
+    """The rows (block, size, counts, line) that are near another one of their block; rows come in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in _whole_blocks(batches):
-            rows = rows[:, np.lexsort((rows[-1], rows[0]))]
-            held = np.zeros(rows.shape[1], bool)
-            for at, other in _pairs_between_groups(rows[0], rows[-1]):
-                near = _near(rows, at, other, similarity)
-                held[at[near]] = held[other[near]] = True
-            yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in rows], names=[*_KEYED, "root"])
+            held = _near_one_before(rows, similarity) | _near_one_before(rows[:, ::-1], similarity)[::-1]
+            yield pa.RecordBatch.from_arrays([pa.array(x[held]) for x in rows], names=_KEYED)
 
     return run
 
 
-def _links_between_groups(similarity: float):
-    """Similar pairs of lines that join groups; rows (block, size, counts, line, root, text) come in order.
+def _near_pairs(rows: np.ndarray, group: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All near pairs of rows of one block, many at a time; those of one group by then are left out.
 
-    Lines of one root are never compared, and two groups no more once a pair
-    has joined them, so there are fewer links than groups.
+    The rows of a block are in order of size. `group` may change between the yields.
+    """
+    key, size = rows[:2]
+    at, step, waiting, n_waiting = np.arange(len(key)), 0, [], 0
+    while len(at):
+        step += 1
+        at = at[at >= step]
+        at = at[key[at] == key[at - step]]
+        # Rows further off differ even more in size.
+        at = at[size[at] - size[at - step] <= _most_edits(size[at], similarity)]
+        apart = at[group[at] != group[at - step]]
+        near = apart[_near(rows, apart, apart - step, similarity)]
+        waiting.append((near, near - step))
+        n_waiting += len(near)
+        if n_waiting >= PAIRS_AT_ONCE or not len(at):
+            a, b = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            apart = group[a] != group[b]
+            yield a[apart], b[apart]
+            waiting, n_waiting = [], 0
+
+
+def _links(similarity: float):
+    """Similar pairs of lines that connect all similar lines of each block; rows (block, size, counts, line, text) come in order.
+
+    Two lines are compared no more once others connect them, so there are fewer
+    links than lines, however many copies with small edits a line has.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, table in _whole_blocks(batches):
-            words, bounds = _numbered_words(table.column("text").combine_chunks())
-            order = np.lexsort((rows[-1], rows[0]))
-            rows = rows[:, order]
-            line = rows[4]
-            _, group = np.unique(rows[-1], return_inverse=True)
-            joined = np.arange(group.max() + 1)
-            for at, other in _pairs_between_groups(rows[0], rows[-1]):
-                apart = np.flatnonzero(joined[group[at]] != joined[group[other]])
-                near = apart[_near(rows, at[apart], other[apart], similarity)]
-                near = near[_similar_lines(words, bounds, order[at[near]], order[other[near]], similarity)]
-                links = []
-                for a, b in zip(at[near], other[near], strict=True):
-                    low, high = sorted((joined[group[a]], joined[group[b]]))
-                    if low != high:
-                        joined[joined == high] = low
-                        links.append((line[a], line[b]))
-                if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(links).T], names=["a", "b"])
+            lines = _numbered_words(table.column("text").combine_chunks())
+            _, group = np.unique(rows[4], return_inverse=True)
+            links = []
+            for a, b in _near_pairs(rows, group, similarity):
+                similar = _similar_lines(lines, a, b, similarity)
+                for x, y in zip(a[similar], b[similar], strict=True):
+                    if group[x] != group[y]:
+                        group[group == group[x]] = group[y]
+                        links.append((rows[4, x], rows[4, y]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.array(links).T], names=["a", "b"])
 
     return run
 
@@ -368,41 +416,20 @@ def _line_texts(wanted: DataFrame, distinct: DataFrame, docs: DataFrame) -> Data
     )
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose edit similarity is high enough."""
-    return (
-        pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(_edit_similarity("text_a", "text_b") >= similarity)
-        .select("a", "b")
-    )
-
-
 def _near_groups(distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """(node, root): distinct lines connected by a high edit similarity.
 
-    Every two similar lines share a block, that of one of their rarest words. At
-    first each line is compared with its closest one alone, which connects most
-    variants of a line without all their pairs. Then the near pairs of each
-    block that are still in two groups are compared where the block lies, until
-    one joins them, so no link is lost.
+    Every two similar lines share a block, that of one of their rarest words.
+    Sizes and word counts leave few lines of a block that can be similar to
+    another one; only their texts are fetched and compared where the block lies.
     """
     in_order = lambda rows: rows.repartition("block").sortWithinPartitions(*_KEYED)
-    schema = lambda *names: ", ".join(f"{name} long" for name in names)
+    schema = ", ".join(f"{name} long" for name in _KEYED)
     keyed = distinct.select(F.explode(F.col("words").cast("array<long>")).alias("block"), *_KEYED[1:])
-    near = in_order(keyed).mapInArrow(_closest_before(similarity), schema(*_KEYED, "before")).checkpoint()
-    texts = _line_texts(near.select("line").distinct(), distinct, docs).checkpoint()
-    closest = near.where("line <> before").select(F.least("line", "before").alias("a"), F.greatest("line", "before").alias("b")).distinct()
-    groups = connected_groups(_similar(closest, texts, similarity))
-    grouped = near.join(groups.withColumnRenamed("node", "line"), "line", "left").select(*_KEYED, F.coalesce("root", "line").alias("root"))
-    # Most blocks are one group by now, and most lines of the others are near their own group alone.
-    divided = grouped.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("block")
-    grouped = in_order(grouped.join(divided, "block", "left_semi")).mapInArrow(_near_other_groups(similarity), schema(*_KEYED, "root"))
-    grouped = grouped.join(texts, "line").select(*_KEYED, "root", "text")
-    more = in_order(grouped).mapInArrow(_links_between_groups(similarity), "a long, b long").checkpoint()
-    if more.isEmpty():
-        return groups
-    return connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    near = write_once(in_order(keyed).mapInArrow(_with_near_ones(similarity), schema), "near_lines")
+    texts = _line_texts(near.select("line").distinct(), distinct, docs)
+    with_text = near.join(texts, "line").select(*_KEYED, "text")
+    return connected_groups(in_order(with_text).mapInArrow(_links(similarity), "a long, b long"))
 
 
 def drop_repeated_lines(
@@ -436,7 +463,7 @@ def drop_repeated_lines(
     schema = StructType([narrow.schema.fields[0], *long, StructField("words", ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text"):
+        for batch in slices(batches, "__text", BYTES_AT_ONCE):
             long = hash_lines(batch.column("__text"), least_words, similarity)
             short = hash_short_lines(batch.column("__text"), *long[:2])
             none = pa.nulls(len(short[0]), pa.int64())
@@ -448,8 +475,8 @@ def drop_repeated_lines(
     distinct = (
         lines.groupBy("line")
         .agg(F.min(F.struct("id", "key", "number")).alias("first"), F.count("*").alias("n"), *(F.any_value(name).alias(name) for name in _MEASURES))
-        .checkpoint()
     )
+    distinct = write_once(distinct, "distinct_lines")
     groups = _near_groups(distinct.where("words IS NOT NULL"), docs, similarity).withColumnRenamed("node", "line")
     linked = distinct.select("line", "first").join(groups, "line")
     kept_of = linked.groupBy("root").agg(F.min("first").alias("kept"))

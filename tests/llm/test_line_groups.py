@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from staylens.llm import line_dedup
 
@@ -85,6 +86,21 @@ def test_similar_lines_are_found_wherever_the_edits_are(spark):
     assert found == {k: int(k % 3 > 0) for k in range(15)} | {15: 0, 16: 1}
 
 
+def test_lines_that_others_connect_are_compared_no_more():
+    """Made-up copies of one line, each with another word replaced: a few thousand comparisons connect them, not all pairs."""
+    copies = [" ".join([*(f"w{i}" for i in range(k % 60)), f"x{k}", *(f"w{i}" for i in range(k % 60 + 1, 60))]) for k in range(1500)]
+    far = " ".join(f"y{i}" for i in range(60))
+    _, _, line, size, low, high, _ = line_dedup.hash_lines(pa.array([*copies, far]))
+    rows = np.stack([np.zeros(len(line), np.int64), size, low, high, line])
+    group, n_compared = np.arange(len(line)), 0
+    for a, b in line_dedup._near_pairs(rows, group, 0.9):
+        n_compared += len(a)
+        for x, y in zip(a, b, strict=True):
+            group[group == group[x]] = group[y]
+    assert len(set(group[:-1])) == 1 and group[-1] != group[0]
+    assert n_compared < 10_000
+
+
 def test_signs_do_not_make_lines_differ(spark):
     words = [f"w{k}" for k in range(20)]
     assert removed(spark, [" ".join(words), ", ".join([*words[:19], "x"]) + "!"]) == {0: 0, 1: 1}
