@@ -9,6 +9,8 @@ leaves the booking's value as it was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,9 +186,9 @@ def compact_partials(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_compact_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial compactions (one row per key and slice) into one row per key."""
-    return partials.groupBy(KEY).agg(
+def merge_compact_partials(partials: DataFrame, by: Sequence[str] = (KEY,)) -> DataFrame:
+    """Merge partial compactions (one row per key and slice) into one row per key; `by` may name more that a key decides."""
+    return partials.groupBy(*by).agg(
         F.bool_or("deleted").alias("deleted"),
         *[F.max(f"_latest_{c}").alias(f"_latest_{c}") for c in CHANGE_VALUE_COLUMNS],
     )
