@@ -51,6 +51,16 @@ def split_by_year(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bookings.where(F.col(_YEAR) < F.lit(latest)), bookings.where(F.col(_YEAR) == F.lit(latest))
 
 
+def _spread(bookings: DataFrame) -> DataFrame:
+    """What the model uses of the bookings, spread evenly over tasks, however often a key or row repeats.
+
+    Bookings fill far more memory than their compressed files, and the regression
+    keeps them all there, so one split of a file is too much for one task.
+    """
+    used = bookings.select(_LABEL, *MEASURES, *CATEGORIES, F.monotonically_increasing_id().alias("_row"))
+    return used.hint("rebalance", "_row").drop("_row")
+
+
 def fit_cancellations(bookings: DataFrame, regularisation: float = 0.003, passes: int = 25) -> PipelineModel:
     """Learn from all bookings whose is_canceled is 0 or 1.
 
@@ -64,7 +74,11 @@ def fit_cancellations(bookings: DataFrame, regularisation: float = 0.003, passes
         return PipelineModel([constant])
     hasher = FeatureHasher(inputCols=[f"known_{c}" for c in [*MEASURES, *CATEGORIES]], outputCol="features", numFeatures=FEATURES)
     regression = LogisticRegression(labelCol=_LABEL, regParam=regularisation, maxIter=passes)
-    return Pipeline(stages=[hasher, regression]).fit(booking_features(known))
+    rows = _spread(known).persist()
+    try:
+        return Pipeline(stages=[hasher, regression]).fit(booking_features(rows))
+    finally:
+        rows.unpersist()
 
 
 def score_cancellations(model: PipelineModel, bookings: DataFrame) -> DataFrame:

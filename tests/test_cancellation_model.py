@@ -56,3 +56,11 @@ def test_one_outcome_or_none(spark, scratch):
     assert model.score_cancellations(model.fit_cancellations(earlier), latest).count() == 0
     mixed = model.fit_cancellations(table([(2016, 1), (2016, 0), (2016, 0)]))
     assert model.score_cancellations(mixed, table([(2017, None)])).first().probability == pytest.approx(1 / 3, abs=0.01)
+
+
+def test_one_large_split_is_trained_on_in_parts(bookings):
+    # Equal rows are no reason for a large part.
+    rows = model._spread(bookings.coalesce(1).withColumns({c: F.lit(None).cast(t) for c, t in bookings.dtypes})).persist()
+    parts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    rows.unpersist()
+    assert sum(parts) == bookings.count() and max(parts) < sum(parts) / 2
